@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlens.feeds import BENEFITS, JOBSEEKERS, MONTHLY_FEEDS, OFFERS
+from labourlens.plans import analytics, quality, revisions
 from labourlens.plans.models import MART_CLUSTER_KEYS, FeedModels
 from labourlens.plans.staging import schema_drift, stage_census, write_staging
 from labourlens.sinks.tables import write_clustered, write_table
-from labourlens.sources.raw import ALL
+from labourlens.sources.raw import ALL, read_table
 from labourlens.workspace import new_run_dir
 
 
@@ -118,3 +119,172 @@ def monthly_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def imbalance_score_all_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The imbalance mart over every delivery of the append-only raw layer."""
     return FeedModels(spark, tables_dir, deliveries=ALL).imbalance_score
+
+
+# ---------------------------------------------------------------------------
+# Analyses over the marts and staging tables.
+
+
+def regional_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claimants, offers, population and rate per region and month."""
+    return analytics.regional_monthly_rollup(FeedModels(spark, tables_dir).imbalance_score)
+
+
+def imbalance_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per month, the k départements with the highest imbalance score."""
+    return analytics.imbalance_top_k(FeedModels(spark, tables_dir).imbalance_score, k)
+
+
+def rate_rank_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Départements ranked by claimant rate within each month."""
+    return analytics.rate_rank_per_month(FeedModels(spark, tables_dir).imbalance_score)
+
+
+def yoy_claimant_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claimants against the same month a year earlier."""
+    return analytics.yoy_claimant_change(FeedModels(spark, tables_dir).stg_benefits)
+
+
+def rolling_12m_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected offers over the trailing twelve months."""
+    return analytics.rolling_12m_offers(FeedModels(spark, tables_dir).offer_density)
+
+
+def offer_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers filled against offers collected."""
+    return analytics.offer_fill_rate(FeedModels(spark, tables_dir).stg_offers)
+
+
+def contract_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each contract type among collected offers per year."""
+    return analytics.contract_mix(FeedModels(spark, tables_dir).offer_density)
+
+
+def benefit_spend_per_claimant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly benefit spending per paid claimant-month."""
+    return analytics.benefit_spend_per_claimant(FeedModels(spark, tables_dir).stg_benefits)
+
+
+def jobseekers_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National jobseekers per month with one column per category."""
+    return analytics.jobseekers_by_category(FeedModels(spark, tables_dir).stg_jobseekers)
+
+
+def jobseeker_category_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobseeker rows whose category subtotals do not add up."""
+    by_category = analytics.jobseekers_by_category(FeedModels(spark, tables_dir).stg_jobseekers)
+    return analytics.jobseeker_category_consistency(by_category)
+
+
+def population_age_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population by territory, year, standard age band and sex, with shares."""
+    return analytics.population_age_pyramid(FeedModels(spark, tables_dir).stg_population)
+
+
+def population_yoy_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working-age population against the previous census year."""
+    return analytics.population_yoy_change(FeedModels(spark, tables_dir).active_population)
+
+
+def census_geo_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census territories and observations per geographic level and year."""
+    return analytics.census_geo_levels(FeedModels(spark, tables_dir).stg_population)
+
+
+def commune_rollup_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communes' working-age population summed against the département figure."""
+    return analytics.commune_rollup_check(FeedModels(spark, tables_dir).active_population)
+
+
+def claimant_offer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per département, months with claimants, offers or both."""
+    models = FeedModels(spark, tables_dir)
+    return analytics.claimant_offer_overlap(models.claimant_rate, models.offer_density, models.dim_territory)
+
+
+def territory_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered spelling of each département name and region."""
+    models = FeedModels(spark, tables_dir)
+    return analytics.territory_name_variants(models.stg_benefits, models.stg_offers, models.dim_territory)
+
+
+def rate_alert(spark: SparkSession, tables_dir: str, threshold: float = 12.0) -> DataFrame:
+    """Départements whose latest claimant rate exceeds the threshold."""
+    return analytics.rate_alert(FeedModels(spark, tables_dir).territory_snapshot, threshold)
+
+
+def year_slice(spark: SparkSession, tables_dir: str, year: int = 2021) -> DataFrame:
+    """One data year of the offers, benefits and census feeds."""
+    models = FeedModels(spark, tables_dir)
+    return analytics.year_slice(models.stg_offers, models.stg_text_months, models.stg_population, year)
+
+
+def delivery_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Département-months the latest benefits delivery added, removed or revised."""
+    return revisions.delivery_revisions(read_table(spark, tables_dir, BENEFITS.table))
+
+
+def offers_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every offers delivery merged into one current table by offer cell, written and scanned back."""
+    merged = revisions.offers_upsert_latest(read_table(spark, tables_dir, OFFERS.table))
+    return write_table(merged, f"{new_run_dir(spark, 'offers_current')}/offers_current")
+
+
+# ---------------------------------------------------------------------------
+# Data checks.
+
+
+def _check_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    models = FeedModels(spark, tables_dir)
+    return {name: getattr(models, name) for name in quality.CHECKED_TABLES}
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of every required column."""
+    return quality.null_counts(_check_tables(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated key values of the dimensions and the snapshot."""
+    return quality.repeated_keys(_check_tables(spark, tables_dir))
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values outside the declared code lists."""
+    return quality.unaccepted_values(_check_tables(spark, tables_dir))
+
+
+def check_rate_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claimant-rate rows with an implausible rate."""
+    return quality.rate_range_violations(FeedModels(spark, tables_dir).claimant_rate)
+
+
+def check_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imbalance rows with a negative score."""
+    return quality.negative_scores(FeedModels(spark, tables_dir).imbalance_score)
+
+
+def check_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row when the territory snapshot covers too few départements."""
+    return quality.coverage_error(FeedModels(spark, tables_dir).territory_snapshot)
+
+
+def check_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly series rows after a gap of more than one month."""
+    return quality.month_gaps(FeedModels(spark, tables_dir).monthly_evolution)
+
+
+def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benefits territory codes unknown to the territory dimension."""
+    models = FeedModels(spark, tables_dir)
+    return quality.unknown_territories(models.stg_benefits, models.dim_territory)
+
+
+def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count per value of each coded column."""
+    return quality.value_frequencies(_check_tables(spark, tables_dir))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation counts of every declared check over the built tables."""
+    return quality.quality_report(_check_tables(spark, tables_dir))
