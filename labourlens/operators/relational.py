@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 ASC_NULLS_LAST = "asc_nulls_last"
@@ -31,6 +32,17 @@ def order_column(column: str | Column, direction: str = ASC_NULLS_LAST) -> Colum
     }[direction]()
 
 
+def _orderable(data_type: T.DataType) -> bool:
+    """Whether Spark can sort on values of this type (maps and variants cannot)."""
+    if isinstance(data_type, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(data_type, T.ArrayType):
+        return _orderable(data_type.elementType)
+    if isinstance(data_type, T.StructType):
+        return all(_orderable(f.dataType) for f in data_type.fields)
+    return True
+
+
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -46,7 +58,7 @@ def first_per_key(
     """
     ordered = [order_column(c, d) for c, d in order]
     named = {c for c, _ in order if isinstance(c, str)}
-    rest = [c for c in df.columns if c not in keys and c not in named]
+    rest = [f.name for f in df.schema.fields if f.name not in keys and f.name not in named and _orderable(f.dataType)]
     ordered += [F.col(c).asc_nulls_last() for c in rest]
     window = Window.partitionBy(*keys).orderBy(*ordered)
     return df.withColumn(rank_column, F.row_number().over(window)).where(F.col(rank_column) == 1).drop(rank_column)

@@ -14,11 +14,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlens.feeds import BENEFITS, JOBSEEKERS, MONTHLY_FEEDS, OFFERS
-from labourlens.plans import analytics, quality, revisions
+from labourlens.feeds import BENEFITS, CENSUS_TABLE, JOBSEEKERS, MONTHLY_FEEDS, OFFERS, RAW_TABLES
+from labourlens.functions.periods import snapshot_label
+from labourlens.plans import analytics, profiles, quality, revisions
 from labourlens.plans.models import MART_CLUSTER_KEYS, FeedModels
-from labourlens.plans.staging import schema_drift, stage_census, write_staging
-from labourlens.sinks.tables import write_clustered, write_table
+from labourlens.plans.staging import schema_drift, stage_feed, write_staging
+from labourlens.sinks import files
+from labourlens.sinks.tables import write_clustered, write_partitioned, write_table
+from labourlens.sources import api_pages as api_sources
+from labourlens.sources import landing
 from labourlens.sources.raw import ALL, read_table
 from labourlens.workspace import new_run_dir
 
@@ -288,3 +292,127 @@ def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violation counts of every declared check over the built tables."""
     return quality.quality_report(_check_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Collection runs, landing store and raw-layer profiles.
+
+
+def _run_labels(api_pages: DataFrame) -> DataFrame:
+    """Delivery label of each run: its last request time as yyyyMMdd_HHmmss."""
+    return api_pages.groupBy("run_id").agg(snapshot_label(F.max("requested_at")).alias("delivery"))
+
+
+def collect_monthly_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of complete offset-paged runs, published as JSON-array deliveries.
+
+    Each complete run becomes a delivery folder ``feed=<feed>/delivery=<label>``
+    of JSON-array part files; load metrics per run and year are written next
+    to it.  Incomplete or empty runs publish nothing.
+    """
+    api_pages = read_table(spark, tables_dir, "api_pages")
+    records = api_sources.monthly_records(api_pages)
+    out = new_run_dir(spark, "collect_monthly_feeds")
+    labelled = records.join(_run_labels(api_pages), "run_id")
+    files.publish_json_arrays(labelled, f"{out}/landing", ["feed", "delivery"], "record")
+    metrics = labelled.groupBy("feed", "run_id", "delivery", "year").agg(
+        F.count(F.lit(1)).alias("n_records"), F.sum(F.octet_length("record")).alias("payload_bytes")
+    )
+    write_table(metrics, f"{out}/load_metrics")
+    return records
+
+
+def collect_census_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations of complete cursor-paged census runs, published as JSON-array deliveries.
+
+    Runs with a year that reached the page cap without a last page fail: they
+    are published nowhere and reported as failed in the load metrics.
+    """
+    api_pages = read_table(spark, tables_dir, "api_pages")
+    observations = api_sources.census_observations_from_pages(api_pages)
+    out = new_run_dir(spark, "collect_census_feed")
+    labelled = observations.join(_run_labels(api_pages), "run_id").withColumn("feed", F.lit("census"))
+    files.publish_json_arrays(labelled, f"{out}/landing", ["feed", "delivery"], "observation")
+    metrics = labelled.groupBy("run_id", "delivery", "year").agg(
+        F.count(F.lit(1)).alias("n_observations"),
+        F.round(F.sum(F.octet_length("observation")) / F.lit(1048576), 3).alias("payload_mib"),
+    )
+    status = api_sources.census_run_status(api_pages)
+    write_table(metrics.join(status, "run_id", "left"), f"{out}/load_metrics")
+    return observations
+
+
+def api_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, failures, retries, refetches, records and completeness per collection run."""
+    return api_sources.page_audit(read_table(spark, tables_dir, "api_pages"))
+
+
+def landing_object_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of each landing object from its change notifications."""
+    return landing.object_state(read_table(spark, tables_dir, "landing_objects"))
+
+
+def ingest_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each landed feed file's records are in the raw tables, and how many."""
+    objects = read_table(spark, tables_dir, "landing_objects")
+    return landing.ingest_status(objects, landing.loaded_record_counts(spark, tables_dir))
+
+
+def raw_load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and payload size per feed, delivery and data year."""
+    return profiles.raw_load_metrics(spark, tables_dir)
+
+
+def period_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File labels and partition paths of each delivery for the six frequencies."""
+    return profiles.period_labels(profiles.deliveries(spark, tables_dir))
+
+
+def snapshot_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery stored as a versioned snapshot; the catalog read back from the store."""
+    out = new_run_dir(spark, "snapshots")
+    catalogs = []
+    for feed, table in RAW_TABLES.items():
+        store = f"{out}/{feed}"
+        files.write_snapshots(read_table(spark, tables_dir, table), store)
+        catalogs.append(files.read_snapshot_catalog(spark, store, feed))
+    return reduce(DataFrame.unionByName, catalogs)
+
+
+def landing_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Up to n typed offer rows straight from the raw records, months as text."""
+    records = read_table(spark, tables_dir, OFFERS.table)
+    return stage_feed(records, OFFERS, months_as_text=True).limit(n)
+
+
+def ndjson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed offers written as NDJSON with null fields kept, and read back."""
+    staged = FeedModels(spark, tables_dir).stg_offers
+    return files.write_ndjson(staged, f"{new_run_dir(spark, 'ndjson_export')}/stg_offers")
+
+
+def period_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed benefits written under year=/month= folders, and read back."""
+    staged = FeedModels(spark, tables_dir).stg_benefits
+    keyed = staged.withColumn("year", F.lpad(F.year("annee_mois").cast("string"), 4, "0")).withColumn(
+        "month", F.lpad(F.month("annee_mois").cast("string"), 2, "0")
+    )
+    written = write_partitioned(keyed, f"{new_run_dir(spark, 'period_export')}/stg_benefits", ["year", "month"])
+    return written.select(
+        "annee_mois", "code_departement", "departement", "region", "nb_alloc", "nb_indemnises", "depense", "year", "month"
+    )
+
+
+def approx_distinct_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct territories per census delivery and year."""
+    return profiles.approx_distinct_geo(read_table(spark, tables_dir, CENSUS_TABLE))
+
+
+def approx_geo_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Territories holding at least 1% of all census observations."""
+    return profiles.geo_heavy_hitters(read_table(spark, tables_dir, CENSUS_TABLE))
+
+
+def approx_population_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distribution of commune populations per census year."""
+    return profiles.commune_population_quantiles(FeedModels(spark, tables_dir).stg_population)
