@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labourlens.feeds import BENEFITS, CENSUS_TABLE, JOBSEEKERS, MONTHLY_FEEDS, OFFERS, RAW_TABLES
 from labourlens.functions.periods import snapshot_label
-from labourlens.plans import analytics, profiles, quality, revisions
+from labourlens.plans import analytics, builds, profiles, quality, revisions
 from labourlens.plans.models import MART_CLUSTER_KEYS, FeedModels
 from labourlens.plans.staging import schema_drift, stage_feed, write_staging
 from labourlens.sinks import files
@@ -416,3 +416,17 @@ def approx_geo_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_population_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distribution of commune populations per census year."""
     return profiles.commune_population_quantiles(FeedModels(spark, tables_dir).stg_population)
+
+
+# ---------------------------------------------------------------------------
+# Builds.
+
+
+def monthly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly build into a fresh warehouse: status and row count per table."""
+    return builds.monthly_build(spark, tables_dir, new_run_dir(spark, "warehouse"))
+
+
+def yearly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly build into a fresh warehouse: status and row count per rebuilt table."""
+    return builds.yearly_build(spark, tables_dir, new_run_dir(spark, "warehouse"))
