@@ -1,10 +1,12 @@
 """Typing of raw JSON records.
 
-Records are parsed once with ``from_json`` against a declared all-string
-schema: only the declared keys are materialised (a large geometry object is
-skipped by the parser), and every value keeps its JSON text, so the rules
-below can tell a numeric text from a boolean or an object.  Nothing is ever
-inferred.
+Records are parsed once with ``json_tuple`` over the declared keys: only
+those keys are materialised (a large geometry object is skipped by the
+streaming parser), and every value keeps its JSON text, so the rules below
+can tell a numeric text from a boolean or an object.  Nothing is ever
+inferred.  ``json_tuple`` is a generator, so the optimizer cannot copy the
+parse into every predicate that uses a field, as it does with the fields of
+a ``from_json`` struct.
 
 Rules
 -----
@@ -22,7 +24,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Text accepted as a decimal number.  Spark renders JSON floats the way Java
 # prints doubles (``1.04E7``), so an exponent is accepted as well.
@@ -35,10 +36,13 @@ MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 _ROUNDING_DECIMAL = "decimal(38,10)"
 
 
-def json_fields(raw: Column, names: Iterable[str]) -> Column:
-    """Parse a JSON object column into a struct of the named keys, as text."""
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    return F.from_json(raw, schema)
+def json_fields(raw: Column, names: Iterable[str], prefix: str = "") -> Column:
+    """Generator of the named keys' values as text, one output column per key.
+
+    Use it in a ``select``; the outputs are named ``prefix + key``.
+    """
+    names = list(names)
+    return F.json_tuple(raw, *names).alias(*[prefix + n for n in names])
 
 
 def is_json_object(raw: Column) -> Column:

@@ -239,7 +239,8 @@ def offers_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _check_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    models = FeedModels(spark, tables_dir)
+    # Every staging table feeds many checks: parse the JSON once.
+    models = FeedModels.staged(spark, tables_dir, new_run_dir(spark, "checked_staging"))
     return {name: getattr(models, name) for name in quality.CHECKED_TABLES}
 
 

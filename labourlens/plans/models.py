@@ -295,6 +295,25 @@ class FeedModels:
         self.deliveries = deliveries
         self.overrides = dict(overrides or {})
 
+    @classmethod
+    def staged(cls, spark: SparkSession, root: str, out_dir: str, deliveries: str = LATEST) -> "FeedModels":
+        """Models over staging tables written once to ``out_dir``.
+
+        Several models read the same staging table; writing staging first
+        parses every JSON record once, and the models scan Parquet.
+        """
+        from labourlens.plans.staging import write_staging
+        from labourlens.sinks.tables import write_table
+
+        lazy = cls(spark, root, deliveries)
+        overrides = {}
+        for name, spec in (("stg_benefits", BENEFITS), ("stg_offers", OFFERS), ("stg_jobseekers", JOBSEEKERS)):
+            overrides[name], _ = write_staging(
+                lazy.raw(spec.table), spec, f"{out_dir}/{name}", f"{out_dir}/quarantine_{spec.name}"
+            )
+        overrides["stg_population"] = write_table(lazy.stg_population, f"{out_dir}/stg_population")
+        return cls(spark, root, deliveries, overrides)
+
     def raw(self, table: str, deliveries: str | None = None) -> DataFrame:
         return select_deliveries(read_table(self.spark, self.root, table), deliveries or self.deliveries)
 

@@ -52,11 +52,11 @@ def type_records(records: DataFrame, spec: FeedSpec, months_as_text: bool = Fals
         "delivery_id",
         "delivered_at",
         "raw_data",
-        json_fields(F.col("raw_data"), spec.columns).alias("_fields"),
+        json_fields(F.col("raw_data"), spec.columns, prefix="_t_"),
     )
-    text = {c: F.col(f"_fields.`{c}`") for c in spec.columns}
-    # from_json gives only NULL fields for input that is not a JSON object, so
-    # the second parse (json_object_keys) runs only for records with no
+    text = {c: F.col(f"`_t_{c}`") for c in spec.columns}
+    # json_tuple gives only NULL values for input that is not a JSON object,
+    # so the second parse (json_object_keys) runs only for records with no
     # declared key set.
     any_field = _any([v.isNotNull() for v in text.values()])
     is_object = F.when(any_field, F.lit(True)).otherwise(F.json_object_keys("raw_data").isNotNull())

@@ -19,9 +19,20 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str]) -> DataFrame:
-    """Write ``df`` ordered by ``cluster_by`` (range-partitioned, sorted) and scan it back."""
-    ordered = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    ordered.write.mode("overwrite").parquet(path)
+    """Write ``df`` ordered by ``cluster_by`` (range-partitioned, sorted) and scan it back.
+
+    Range partitioning samples its input to choose the bounds, which would run
+    the whole upstream plan twice; the input is persisted for the write so
+    both passes read it once.
+    """
+    from pyspark import StorageLevel
+
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered = persisted.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        ordered.write.mode("overwrite").parquet(path)
+    finally:
+        persisted.unpersist()
     return df.sparkSession.read.parquet(path)
 
 
