@@ -1,13 +1 @@
-, grouped AS (
-  SELECT c.annee_mois, c.code_departement, c.nb_alloc, c.taux_chomage_indemnise, c.population_active,
-    CAST(sum(s.nb_offres) AS BIGINT) AS nb_offres
-  FROM claimant_rate c
-  LEFT JOIN offers_per_month s ON c.code_departement = s.code_departement AND c.annee_mois = s.date
-  GROUP BY c.annee_mois, c.code_departement, c.nb_alloc, c.taux_chomage_indemnise, c.population_active
-)
-SELECT g.annee_mois, g.code_departement, d.departement, d.code_region, d.region, g.nb_alloc, g.nb_offres,
-  g.taux_chomage_indemnise, g.population_active,
-  CAST(round(CAST(g.nb_alloc / NULLIF(g.nb_offres, 0) AS DECIMAL(38,10)), 2) AS DOUBLE) AS ratio_demandeurs_offres,
-  CAST(round(CAST(g.nb_alloc / NULLIF(g.nb_offres, 0) * (1 + g.taux_chomage_indemnise / 100) AS DECIMAL(38,10)), 4) AS DOUBLE)
-    AS score_desequilibre
-FROM grouped g JOIN dim_territory d ON g.code_departement = d.code_departement
+SELECT * FROM imbalance_mart

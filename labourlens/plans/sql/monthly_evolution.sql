@@ -1,21 +1 @@
-, grouped AS (
-  SELECT c.annee_mois, c.code_departement, c.nb_alloc, c.nb_od, c.nb_reprises, c.taux_chomage_indemnise,
-    c.population_active, CAST(sum(s.nb_offres) AS BIGINT) AS nb_offres_collectees
-  FROM claimant_rate c
-  LEFT JOIN offers_per_month s ON c.code_departement = s.code_departement AND c.annee_mois = s.date
-  GROUP BY c.annee_mois, c.code_departement, c.nb_alloc, c.nb_od, c.nb_reprises, c.taux_chomage_indemnise,
-    c.population_active
-), with_previous AS (
-  SELECT g.*, d.departement, d.code_region, d.region,
-    lag(g.nb_alloc) OVER (PARTITION BY g.code_departement ORDER BY g.annee_mois ASC NULLS LAST,
-      g.nb_alloc ASC NULLS LAST, g.nb_od ASC NULLS LAST, g.nb_reprises ASC NULLS LAST) AS nb_alloc_mois_precedent
-  FROM grouped g JOIN dim_territory d ON g.code_departement = d.code_departement
-)
-SELECT annee_mois, code_departement, departement, code_region, region, nb_alloc, nb_od, nb_reprises,
-  taux_chomage_indemnise, population_active, nb_offres_collectees,
-  CAST(round(CAST(nb_offres_collectees / NULLIF(population_active, 0) * 1000 AS DECIMAL(38,10)), 4) AS DOUBLE)
-    AS offres_pour_1000_actifs,
-  nb_alloc_mois_precedent,
-  CAST(round(CAST((nb_alloc - nb_alloc_mois_precedent) / NULLIF(nb_alloc_mois_precedent, 0) * 100 AS DECIMAL(38,10)), 2) AS DOUBLE)
-    AS evolution_alloc_pct
-FROM with_previous
+SELECT * FROM evolution_mart

@@ -258,3 +258,62 @@ offers_per_month AS (
   WHERE code_departement IS NOT NULL AND date IS NOT NULL
   GROUP BY code_departement, date
 )
+, imbalance_groups AS (
+  SELECT c.annee_mois, c.code_departement, c.nb_alloc, c.taux_chomage_indemnise, c.population_active,
+    CAST(sum(s.nb_offres) AS BIGINT) AS nb_offres
+  FROM claimant_rate c
+  LEFT JOIN offers_per_month s ON c.code_departement = s.code_departement AND c.annee_mois = s.date
+  GROUP BY c.annee_mois, c.code_departement, c.nb_alloc, c.taux_chomage_indemnise, c.population_active
+),
+imbalance_mart AS (
+SELECT g.annee_mois, g.code_departement, d.departement, d.code_region, d.region, g.nb_alloc, g.nb_offres,
+  g.taux_chomage_indemnise, g.population_active,
+  CAST(round(CAST(g.nb_alloc / NULLIF(g.nb_offres, 0) AS DECIMAL(38,10)), 2) AS DOUBLE) AS ratio_demandeurs_offres,
+  CAST(round(CAST(g.nb_alloc / NULLIF(g.nb_offres, 0) * (1 + g.taux_chomage_indemnise / 100) AS DECIMAL(38,10)), 4) AS DOUBLE)
+    AS score_desequilibre
+FROM imbalance_groups g JOIN dim_territory d ON g.code_departement = d.code_departement
+)
+, evolution_groups AS (
+  SELECT c.annee_mois, c.code_departement, c.nb_alloc, c.nb_od, c.nb_reprises, c.taux_chomage_indemnise,
+    c.population_active, CAST(sum(s.nb_offres) AS BIGINT) AS nb_offres_collectees
+  FROM claimant_rate c
+  LEFT JOIN offers_per_month s ON c.code_departement = s.code_departement AND c.annee_mois = s.date
+  GROUP BY c.annee_mois, c.code_departement, c.nb_alloc, c.nb_od, c.nb_reprises, c.taux_chomage_indemnise,
+    c.population_active
+), evolution_previous AS (
+  SELECT g.*, d.departement, d.code_region, d.region,
+    lag(g.nb_alloc) OVER (PARTITION BY g.code_departement ORDER BY g.annee_mois ASC NULLS LAST,
+      g.nb_alloc ASC NULLS LAST, g.nb_od ASC NULLS LAST, g.nb_reprises ASC NULLS LAST) AS nb_alloc_mois_precedent
+  FROM evolution_groups g JOIN dim_territory d ON g.code_departement = d.code_departement
+),
+evolution_mart AS (
+SELECT annee_mois, code_departement, departement, code_region, region, nb_alloc, nb_od, nb_reprises,
+  taux_chomage_indemnise, population_active, nb_offres_collectees,
+  CAST(round(CAST(nb_offres_collectees / NULLIF(population_active, 0) * 1000 AS DECIMAL(38,10)), 4) AS DOUBLE)
+    AS offres_pour_1000_actifs,
+  nb_alloc_mois_precedent,
+  CAST(round(CAST((nb_alloc - nb_alloc_mois_precedent) / NULLIF(nb_alloc_mois_precedent, 0) * 100 AS DECIMAL(38,10)), 2) AS DOUBLE)
+    AS evolution_alloc_pct
+FROM evolution_previous
+)
+, snapshot_claims AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY code_departement ORDER BY annee_mois DESC NULLS FIRST,
+      nb_alloc DESC NULLS LAST, nb_indemnises DESC NULLS LAST, depense DESC NULLS LAST) AS rn
+    FROM claimant_rate) WHERE rn = 1
+), snapshot_offer_totals AS (
+  SELECT code_departement, date, CAST(sum(nb_offres_collectees) AS BIGINT) AS total
+  FROM offer_density GROUP BY code_departement, date
+), snapshot_offers AS (
+  SELECT code_departement, total FROM (
+    SELECT *, row_number() OVER (PARTITION BY code_departement ORDER BY date DESC NULLS FIRST) AS rn
+    FROM snapshot_offer_totals) WHERE rn = 1
+),
+snapshot_mart AS (
+SELECT c.code_departement, d.departement, d.code_region, d.region, c.annee_mois AS derniere_periode,
+  c.population_active, c.nb_alloc, c.nb_indemnises, c.taux_chomage_indemnise, c.aj_moy, c.depense,
+  o.total AS nb_offres_dernier_mois
+FROM snapshot_claims c
+JOIN dim_territory d ON c.code_departement = d.code_departement
+LEFT JOIN snapshot_offers o ON c.code_departement = o.code_departement
+)

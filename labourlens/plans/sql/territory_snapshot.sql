@@ -1,19 +1 @@
-, latest_claims AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY code_departement ORDER BY annee_mois DESC NULLS FIRST,
-      nb_alloc DESC NULLS LAST, nb_indemnises DESC NULLS LAST, depense DESC NULLS LAST) AS rn
-    FROM claimant_rate) WHERE rn = 1
-), offer_totals AS (
-  SELECT code_departement, date, CAST(sum(nb_offres_collectees) AS BIGINT) AS total
-  FROM offer_density GROUP BY code_departement, date
-), latest_offers AS (
-  SELECT code_departement, total FROM (
-    SELECT *, row_number() OVER (PARTITION BY code_departement ORDER BY date DESC NULLS FIRST) AS rn
-    FROM offer_totals) WHERE rn = 1
-)
-SELECT c.code_departement, d.departement, d.code_region, d.region, c.annee_mois AS derniere_periode,
-  c.population_active, c.nb_alloc, c.nb_indemnises, c.taux_chomage_indemnise, c.aj_moy, c.depense,
-  o.total AS nb_offres_dernier_mois
-FROM latest_claims c
-JOIN dim_territory d ON c.code_departement = d.code_departement
-LEFT JOIN latest_offers o ON c.code_departement = o.code_departement
+SELECT * FROM snapshot_mart
