@@ -382,3 +382,28 @@ def year_slice(stg_offers: DataFrame, stg_text_months: DataFrame, stg_population
         F.col("obs_value_niveau").cast("double").alias("value"),
     )
     return offers.unionByName(benefits).unionByName(census)
+
+
+def benefits_claimant_spikes(stg_benefits: DataFrame, factor: float = 10.0, accuracy: int = 10000) -> DataFrame:
+    """Benefits rows whose claimant count is more than ``factor`` times the département's median.
+
+    The benefits feed now and then reports a count about twenty times too
+    large; such a row would inflate every rate built on it.  The median of
+    each département's non-NULL counts comes from ``percentile_approx``
+    (bounded memory per group; exact while a département has fewer rows
+    than ``accuracy``), and is joined back on the département code.
+    """
+    rows = stg_benefits.where(F.col("code_departement").isNotNull() & F.col("nb_alloc").isNotNull())
+    medians = rows.groupBy("code_departement").agg(
+        F.percentile_approx("nb_alloc", 0.5, accuracy).cast("double").alias("median_nb_alloc")
+    )
+    flagged = rows.join(medians, "code_departement").where(
+        F.col("nb_alloc") > F.lit(float(factor)) * F.col("median_nb_alloc")
+    )
+    return flagged.select(
+        "code_departement",
+        "annee_mois",
+        "nb_alloc",
+        "median_nb_alloc",
+        safe_ratio(F.col("nb_alloc"), F.col("median_nb_alloc"), 1, 2).alias("ratio_to_median"),
+    )

@@ -169,6 +169,11 @@ def benefit_spend_per_claimant(spark: SparkSession, tables_dir: str) -> DataFram
     return analytics.benefit_spend_per_claimant(FeedModels(spark, tables_dir).stg_benefits)
 
 
+def benefits_claimant_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benefits rows with a claimant count far above the département's median."""
+    return analytics.benefits_claimant_spikes(FeedModels(spark, tables_dir).stg_benefits)
+
+
 def jobseekers_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """National jobseekers per month with one column per category."""
     return analytics.jobseekers_by_category(FeedModels(spark, tables_dir).stg_jobseekers)
