@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from labourlens.feeds import BENEFITS, OFFERS
 from labourlens.operators.relational import DESC_NULLS_LAST, first_per_key
 from labourlens.plans.staging import REASON, type_records
-from labourlens.sources.raw import ranked_deliveries
+from labourlens.sources.raw import newest_deliveries
 
 
 def delivery_revisions(benefit_records: DataFrame) -> DataFrame:
@@ -30,14 +30,13 @@ def delivery_revisions(benefit_records: DataFrame) -> DataFrame:
     with a single delivery the result is empty.
     """
     # Two delivery ids at most: a bounded lookup.
-    last_two = ranked_deliveries(benefit_records).where(F.col("delivery_rank") <= 2).collect()
-    by_rank = {row["delivery_rank"]: row["delivery_id"] for row in last_two}
+    last_two = newest_deliveries(benefit_records, 2)
     schema = (
         "code_departement string, annee_mois date, nb_alloc_previous bigint, nb_alloc_latest bigint, status string"
     )
-    if 2 not in by_rank:
+    if len(last_two) < 2:
         return benefit_records.sparkSession.createDataFrame([], schema)
-    latest, previous = by_rank[1], by_rank[2]
+    latest, previous = last_two
 
     typed = type_records(benefit_records.where(F.col("delivery_id").isin(latest, previous)), BENEFITS)
     rows = typed.where(

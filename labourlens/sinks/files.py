@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from labourlens.functions.periods import snapshot_label
 
@@ -29,10 +28,11 @@ SNAPSHOT = "snapshot"
 
 def write_snapshots(records: DataFrame, store_path: str) -> None:
     """Store deliveries partitioned by snapshot label, replacing only the snapshots written."""
+    # Each input task writes its own files into the snapshot folders it holds
+    # rows for: a delivery is never funnelled through a single task.
     labelled = records.withColumn(SNAPSHOT, snapshot_label(F.col("delivered_at")))
     (
-        labelled.repartition(SNAPSHOT)
-        .write.mode("overwrite")
+        labelled.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SNAPSHOT)
         .parquet(store_path)
@@ -45,14 +45,15 @@ def read_snapshot_catalog(spark: SparkSession, store_path: str, feed: str) -> Da
     per_delivery = stored.groupBy("delivery_id", F.col(SNAPSHOT).cast("string").alias(SNAPSHOT)).agg(
         F.max("delivered_at").alias("delivered_at"), F.count(F.lit(1)).alias("n_records")
     )
-    # One row per delivery: the window is over the catalog, not over records.
-    latest_first = Window.orderBy(F.col("delivered_at").desc(), F.col("delivery_id").desc())
+    # The current snapshot: one scalar from an aggregate over the catalog.
+    newest = per_delivery.agg(F.max(F.struct("delivered_at", "delivery_id")).alias("m")).first()["m"]
+    current_id = None if newest is None else newest["delivery_id"]
     return per_delivery.select(
         F.lit(feed).alias("feed"),
         "delivery_id",
         SNAPSHOT,
         "delivered_at",
-        (F.row_number().over(latest_first) == 1).alias("is_current"),
+        (F.col("delivery_id") == F.lit(current_id)).alias("is_current"),
         F.col("n_records").cast("bigint"),
     )
 

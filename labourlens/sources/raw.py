@@ -55,14 +55,8 @@ def select_deliveries(records: DataFrame, which: str = LATEST) -> DataFrame:
     raise ValueError(f"unknown delivery selection {which!r}; expected 'latest' or 'all'")
 
 
-def ranked_deliveries(records: DataFrame) -> DataFrame:
-    """One row per delivery with its rank, 1 for the latest.
-
-    The result has one row per delivery, so it stays small however many
-    records each delivery holds.
-    """
-    from pyspark.sql.window import Window
-
+def newest_deliveries(records: DataFrame, n: int = 2) -> list[int]:
+    """Ids of the ``n`` latest deliveries, newest first (one row per delivery is sorted)."""
     per_delivery = records.groupBy("delivery_id").agg(F.max("delivered_at").alias("delivered_at"))
-    order = Window.orderBy(F.col("delivered_at").desc(), F.col("delivery_id").desc())
-    return per_delivery.withColumn("delivery_rank", F.row_number().over(order))
+    top = per_delivery.orderBy(F.col("delivered_at").desc(), F.col("delivery_id").desc()).limit(n).collect()
+    return [row["delivery_id"] for row in top]
