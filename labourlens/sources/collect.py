@@ -132,17 +132,20 @@ def collect_offset_feed(
 def _census_years(fetch: Fetch, run_id: int, page_size: int, page_cap: int, tries: int, backoff: float):
     import json
 
+    columns = ["page_id", "run_id", "feed", "requested_at", "request", "status", "body"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for year in batch["year"]:
                 for page in range(1, page_cap + 1):
                     request = f"maxResult={page_size}&page={page}&startPeriod={year}&endPeriod={year}"
-                    last_body = None
+                    out, last_body = [], None
                     for attempt, (at, status, body) in enumerate(_attempts(fetch, CENSUS_FEED, request, tries, backoff)):
                         out.append((int(year) * 1_000_000 + page * 16 + attempt, run_id, CENSUS_FEED, at, request, status, body))
                         if status == 200:
                             last_body = body
+                    # Each page leaves the task as soon as it is fetched.
+                    yield pd.DataFrame(out, columns=columns)
                     if last_body is None:
                         break  # the page never answered: the run is incomplete
                     try:
@@ -151,7 +154,6 @@ def _census_years(fetch: Fetch, run_id: int, page_size: int, page_cap: int, trie
                         break
                     if paging.get("isLast", True) is not False:
                         break
-            yield pd.DataFrame(out, columns=["page_id", "run_id", "feed", "requested_at", "request", "status", "body"])
 
     return run
 
