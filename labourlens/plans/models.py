@@ -52,7 +52,7 @@ from labourlens.operators.relational import (
     order_column,
 )
 from labourlens.plans.staging import quarantine_records, stage_census, stage_feed
-from labourlens.sources.raw import LATEST, read_table, select_deliveries
+from labourlens.sources.raw import LATEST, latest_delivery_of_table, read_table, select_deliveries
 
 CLAIMANT_RATE_COLUMNS = [
     "annee_mois", "code_departement", "departement", "region", "nb_alloc", "nb_indemnises",
@@ -315,7 +315,10 @@ class FeedModels:
         return cls(spark, root, deliveries, overrides)
 
     def raw(self, table: str, deliveries: str | None = None) -> DataFrame:
-        return select_deliveries(read_table(self.spark, self.root, table), deliveries or self.deliveries)
+        which = deliveries or self.deliveries
+        if which == LATEST:
+            return latest_delivery_of_table(self.spark, self.root, table)
+        return select_deliveries(read_table(self.spark, self.root, table), which)
 
     def _get(self, name: str, build):
         if name in self.overrides:

@@ -87,3 +87,18 @@ def ingest_status(landing_objects: DataFrame, loaded: DataFrame) -> DataFrame:
         "object_path", "feed", "size_bytes", n.alias("n_records"),
         F.when(n > 0, F.lit("loaded")).otherwise(F.lit("pending")).alias("status"),
     )
+
+
+def list_landing_files(spark: SparkSession, landing_root: str, feed: str) -> DataFrame:
+    """Loadable files under a feed's landing prefix: ``path, length, modificationTime``.
+
+    Only ``*.json`` and ``*.json.gz`` are listed, so ``.keep`` placeholders
+    are skipped; the listing reads file metadata, never file contents.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.{json,json.gz}")
+        .option("recursiveFileLookup", "true")
+        .load(f"{landing_root.rstrip('/')}/raw/{feed}")
+        .select("path", "length", "modificationTime")
+    )

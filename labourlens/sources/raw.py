@@ -46,6 +46,23 @@ def latest_delivery(records: DataFrame) -> DataFrame:
     return records.where(F.col("delivery_id") == F.lit(delivery))
 
 
+# Latest delivery id per raw table, keyed by the table's path and file list.
+# Raw tables are append-only: a new delivery adds files, which changes the key.
+_LATEST_BY_FILES: dict[tuple, int | None] = {}
+
+
+def latest_delivery_of_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The latest delivery of a stored raw table, its id looked up once per file list."""
+    records = read_table(spark, root, name)
+    key = (spark.sparkContext.applicationId, table_path(root, name), tuple(sorted(records.inputFiles())))
+    if key not in _LATEST_BY_FILES:
+        _LATEST_BY_FILES[key] = latest_delivery_id(records)
+    delivery = _LATEST_BY_FILES[key]
+    if delivery is None:
+        return records.where(F.lit(False))
+    return records.where(F.col("delivery_id") == F.lit(delivery))
+
+
 def select_deliveries(records: DataFrame, which: str = LATEST) -> DataFrame:
     """``latest`` (default) or ``all`` deliveries of a raw table."""
     if which == LATEST:

@@ -115,3 +115,14 @@ def test_imbalance_refresh_matches_the_batch_mart(spark):
     columns = expected.columns
     assert rows(refresher.read(), *columns) == rows(expected, *columns)
     assert rows(refresher.read(), "annee_mois", "nb_alloc", "nb_offres") == [(dt.date(2021, 1, 1), 400, 100), (dt.date(2021, 2, 1), 410, None)]
+
+
+def test_landing_listing_skips_placeholders(spark):
+    from labourlens.sources.landing import list_landing_files
+
+    root = tempfile.mkdtemp(prefix="labourlens-list-")
+    _write(f"{root}/raw/offers/archive/a.json", "[]")
+    _write(f"{root}/raw/offers/archive/b.json.gz", "[]", gz=True)
+    _write(f"{root}/raw/offers/current/.keep", "")
+    names = sorted(r["path"].rsplit("/", 1)[-1] for r in list_landing_files(spark, root, "offers").collect())
+    assert names == ["a.json", "b.json.gz"]
