@@ -16,12 +16,12 @@ _HERE = Path(__file__).parent
 _PREFIX = "staging_ctes"
 
 
-def oracle_names() -> list[str]:
+def statement_names() -> list[str]:
     """Jobs that have a DuckDB statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _PREFIX)
 
 
-def oracle_query(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """Full DuckDB statement for one job."""
     prefix = (_HERE / f"{_PREFIX}.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text().strip()

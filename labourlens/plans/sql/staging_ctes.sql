@@ -1,4 +1,4 @@
--- Shared staging for the DuckDB oracle queries: typed latest deliveries of the
+-- Shared staging for the DuckDB statements: typed latest deliveries of the
 -- four feeds, following the staging rules of the Spark jobs.
 WITH
 b_all AS (

@@ -11,14 +11,14 @@ import pytest
 from compare import assert_same_rows, duckdb_rows
 from conftest import data_dir
 from labourlens.plans import jobs
-from labourlens.plans.sql import oracle_names, oracle_query
+from labourlens.plans.sql import statement_names, duckdb_statement
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", oracle_names())
+@pytest.mark.parametrize("name", statement_names())
 def test_job_matches_duckdb(spark, scale, name):
     tables = data_dir(scale)
     result = getattr(jobs, name)(spark, tables)
-    columns, expected = duckdb_rows(tables, oracle_query(name))
+    columns, expected = duckdb_rows(tables, duckdb_statement(name))
     assert result.columns == columns
     assert_same_rows([tuple(r) for r in result.collect()], expected, columns)
