@@ -3,7 +3,7 @@
 WITH
 b_all AS (
   SELECT record_id, delivery_id, delivered_at, raw_data,
-    CASE WHEN json_valid(raw_data) AND json_type(raw_data) = 'OBJECT' THEN CAST(raw_data AS JSON) END AS j
+    CASE WHEN json_valid(raw_data) THEN CASE WHEN json_type(raw_data) = 'OBJECT' THEN CAST(raw_data AS JSON) END END AS j
   FROM benefit_records
 ),
 b_text AS (
@@ -102,7 +102,7 @@ stg_benefits_all AS (
 ),
 o_all AS (
   SELECT record_id, delivery_id, delivered_at, raw_data,
-    CASE WHEN json_valid(raw_data) AND json_type(raw_data) = 'OBJECT' THEN CAST(raw_data AS JSON) END AS j
+    CASE WHEN json_valid(raw_data) THEN CASE WHEN json_type(raw_data) = 'OBJECT' THEN CAST(raw_data AS JSON) END END AS j
   FROM offer_records
 ),
 o_text AS (
@@ -151,7 +151,7 @@ stg_offers_all AS (
 ),
 j_all AS (
   SELECT record_id, delivery_id, delivered_at, raw_data,
-    CASE WHEN json_valid(raw_data) AND json_type(raw_data) = 'OBJECT' THEN CAST(raw_data AS JSON) END AS j
+    CASE WHEN json_valid(raw_data) THEN CASE WHEN json_type(raw_data) = 'OBJECT' THEN CAST(raw_data AS JSON) END END AS j
   FROM jobseeker_records
 ),
 j_text AS (
