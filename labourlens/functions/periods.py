@@ -83,3 +83,8 @@ def partition_path(ts: Column, frequency: str) -> Column:
 def snapshot_label(ts: Column) -> Column:
     """Label of a delivery snapshot: its time stamp as ``yyyyMMdd_HHmmss``."""
     return F.date_format(ts, "yyyyMMdd_HHmmss")
+
+
+def month_floor(day: Column) -> Column:
+    """First day of the month holding ``day`` (a date; ``date_trunc`` would give a timestamp)."""
+    return F.trunc(day, "month")

@@ -44,6 +44,7 @@ from labourlens.feeds import (
     WORKING_AGE_BANDS,
 )
 from labourlens.functions.numeric import percent_change, round_half_up, safe_ratio
+from labourlens.functions.periods import month_floor
 from labourlens.operators.relational import (
     ASC_NULLS_LAST,
     DESC_NULLS_FIRST,
@@ -113,7 +114,10 @@ def _with_population(facts: DataFrame, month: str, population: DataFrame) -> Dat
 
 def claimant_rate(stg_benefits: DataFrame, population: DataFrame) -> DataFrame:
     """Claimants per month and département, as a percentage of the working-age population."""
-    facts = stg_benefits.select(*[c for c in CLAIMANT_RATE_COLUMNS if c not in ("population_active", "taux_chomage_indemnise")])
+    facts = stg_benefits.select(
+        *[month_floor(F.col(c)).alias(c) if c == "annee_mois" else F.col(c)
+          for c in CLAIMANT_RATE_COLUMNS if c not in ("population_active", "taux_chomage_indemnise")]
+    )
     joined = _with_population(facts, "annee_mois", population)
     rate = safe_ratio(F.col("nb_alloc"), F.col("population_active"), 100, 2)
     return joined.withColumn("taux_chomage_indemnise", rate).select(*CLAIMANT_RATE_COLUMNS)
@@ -126,7 +130,7 @@ def offer_density(stg_offers: DataFrame, population: DataFrame) -> DataFrame:
         & F.col("type_d_emploi").isNotNull()
         & (F.col("type_d_emploi") != F.lit(CONTRACT_TOTAL))
     )
-    summed = collected.groupBy(*OFFER_DENSITY_KEYS).agg(
+    summed = collected.withColumn("date", month_floor(F.col("date"))).groupBy(*OFFER_DENSITY_KEYS).agg(
         F.sum("nombre_d_offres_d_emploi").cast("bigint").alias("nb_offres_collectees")
     )
     joined = _with_population(summed, "date", population)
