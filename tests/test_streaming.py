@@ -126,3 +126,20 @@ def test_landing_listing_skips_placeholders(spark):
     _write(f"{root}/raw/offers/current/.keep", "")
     names = sorted(r["path"].rsplit("/", 1)[-1] for r in list_landing_files(spark, root, "offers").collect())
     assert names == ["a.json", "b.json.gz"]
+
+
+def test_a_retried_metrics_batch_rebuilds_its_own_version(spark):
+    root = tempfile.mkdtemp(prefix="labourlens-upsert-")
+    upsert = refresh._UpsertTable(spark, root, ["feed", "delivery_id"])
+    schema = "feed string, delivery_id bigint, n_records bigint"
+    upsert(spark.createDataFrame([("a", 1, 3)], schema), 0)
+    upsert(spark.createDataFrame([("a", 2, 5)], schema), 1)
+    upsert(spark.createDataFrame([("a", 2, 5)], schema), 1)  # the same batch again, after a failure
+    got = rows(versioned_read(spark, root), "feed", "delivery_id", "n_records")
+    assert got == [("a", 1, 3), ("a", 2, 5)]
+
+
+def versioned_read(spark, root):
+    from labourlens.sinks import versioned
+
+    return versioned.read_current(spark, root)
