@@ -317,8 +317,9 @@ def collect_monthly_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     to it.  Incomplete or empty runs publish nothing.
     """
     api_pages = read_table(spark, tables_dir, "api_pages")
-    records = api_sources.monthly_records(api_pages)
     out = new_run_dir(spark, "collect_monthly_feeds")
+    # The records are derived once and recorded; publication and metrics read them.
+    records = write_table(api_sources.monthly_records(api_pages), f"{out}/records")
     labelled = records.join(_run_labels(api_pages), "run_id")
     files.publish_json_arrays(labelled, f"{out}/landing", ["feed", "delivery"], "record")
     metrics = labelled.groupBy("feed", "run_id", "delivery", "year").agg(
@@ -335,8 +336,9 @@ def collect_census_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     are published nowhere and reported as failed in the load metrics.
     """
     api_pages = read_table(spark, tables_dir, "api_pages")
-    observations = api_sources.census_observations_from_pages(api_pages)
     out = new_run_dir(spark, "collect_census_feed")
+    # The observations are derived once and recorded; publication and metrics read them.
+    observations = write_table(api_sources.census_observations_from_pages(api_pages), f"{out}/observations")
     labelled = observations.join(_run_labels(api_pages), "run_id").withColumn("feed", F.lit("census"))
     files.publish_json_arrays(labelled, f"{out}/landing", ["feed", "delivery"], "observation")
     metrics = labelled.groupBy("run_id", "delivery", "year").agg(
