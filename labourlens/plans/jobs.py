@@ -101,8 +101,19 @@ def dim_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mart_job(spark: SparkSession, models: FeedModels, name: str) -> DataFrame:
-    mart = getattr(models, name)
-    return write_clustered(mart, f"{new_run_dir(spark, name)}/{name}", MART_CLUSTER_KEYS[name])
+    from pyspark import StorageLevel
+
+    # Two inputs are read by two branches each (the territory dimension and the
+    # offer density both read the typed offers; the claimant rate and the offer
+    # density both read the working-age population): computed once, for the write.
+    shared = [models.stg_offers.persist(StorageLevel.MEMORY_AND_DISK),
+              models.active_population.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        mart = getattr(models, name)
+        return write_clustered(mart, f"{new_run_dir(spark, name)}/{name}", MART_CLUSTER_KEYS[name])
+    finally:
+        for frame in shared:
+            frame.unpersist()
 
 
 def territory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
