@@ -422,6 +422,16 @@ def period_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def census_repeated_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census observations delivered more than once within a delivery, with copy counts."""
+    return profiles.repeated_observations(read_table(spark, tables_dir, CENSUS_TABLE))
+
+
+def delivery_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest data month of each monthly-feed delivery and its lag behind the delivery."""
+    return profiles.delivery_freshness(spark, tables_dir)
+
+
 def approx_distinct_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct territories per census delivery and year."""
     return profiles.approx_distinct_geo(read_table(spark, tables_dir, CENSUS_TABLE))

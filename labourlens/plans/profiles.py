@@ -131,3 +131,46 @@ def commune_population_quantiles(stg_population: DataFrame, accuracy: int = 1000
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def repeated_observations(observations: DataFrame) -> DataFrame:
+    """Census observations delivered more than once within one delivery.
+
+    Staging keeps repeated observations and the population sums count each
+    copy, so this lists them per delivery with their number of copies and of
+    distinct values (1 when the copies agree).  The grouping combines
+    map-side, so a hot territory is counted without gathering its rows.
+    """
+    keys = [F.col(f"dimensions.{k}").alias(k.lower()) for k in ("AGE", "GEO", "RP_MEASURE", "SEX", "TIME_PERIOD")]
+    return (
+        observations.select("delivery_id", *keys, F.col("measures.OBS_VALUE_NIVEAU.value").alias("value"))
+        .groupBy("delivery_id", "age", "geo", "rp_measure", "sex", "time_period")
+        .agg(F.count(F.lit(1)).alias("n_copies"), F.countDistinct("value").alias("n_values"))
+        .where(F.col("n_copies") > 1)
+    )
+
+
+def delivery_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly-feed delivery: its latest data month and how many months it lags the delivery.
+
+    A feed's latest month is sometimes published one run later; the lag
+    shows it.  Months are read as staging types them (other text is ignored).
+    """
+    from labourlens.functions.periods import month_floor
+    from labourlens.functions.typing import month_start
+    from labourlens.operators.relational import month_difference
+
+    parts = []
+    for spec in MONTHLY_FEEDS:
+        records = read_table(spark, tables_dir, spec.table)
+        month = month_start(F.from_json("raw_data", f"`{spec.month_key}` string")[spec.month_key])
+        parts.append(
+            records.groupBy("delivery_id").agg(
+                F.max("delivered_at").alias("delivered_at"),
+                F.max(month).alias("latest_month"),
+                F.count(F.lit(1)).alias("n_records"),
+            ).select(F.lit(spec.name).alias("feed"), "delivery_id", "delivered_at", "latest_month", "n_records")
+        )
+    deliveries_df = reduce(DataFrame.unionByName, parts)
+    lag = month_difference(F.col("latest_month"), month_floor(F.col("delivered_at").cast("date")))
+    return deliveries_df.withColumn("lag_months", lag.cast("int"))
