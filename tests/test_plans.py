@@ -7,7 +7,12 @@ import pytest
 from labourlens.plans import analytics
 from labourlens.plans.models import FeedModels
 
-FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF")
+# Cartesian products, Python evaluation, and single-partition exchanges (an
+# unpartitioned window or a global sort would gather every row in one task).
+FORBIDDEN = (
+    "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF",
+    "SinglePartition",
+)
 
 
 def plan_text(df) -> str:
@@ -22,8 +27,8 @@ def models(spark, sf001):
 
 @pytest.mark.parametrize(
     "name",
-    ["stg_benefits", "stg_offers", "claimant_rate", "offer_density", "dim_territory", "territory_snapshot",
-     "imbalance_score", "monthly_evolution"],
+    ["stg_benefits", "stg_offers", "stg_population", "active_population", "claimant_rate", "offer_density",
+     "dim_territory", "territory_snapshot", "imbalance_score", "monthly_evolution"],
 )
 def test_core_plans_stay_in_the_jvm_without_cartesian_products(models, name):
     text = plan_text(getattr(models, name))
@@ -52,6 +57,22 @@ def test_top_one_per_key_limits_rows_before_the_shuffle(models):
     assert any("WindowGroupLimit" in line for line in tree[:shuffle])
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda m: analytics.rate_rank_per_month(m.imbalance_score),
+        lambda m: analytics.imbalance_top_k(m.imbalance_score),
+        lambda m: analytics.rolling_12m_offers(m.offer_density),
+        lambda m: analytics.population_age_pyramid(m.stg_population),
+        lambda m: analytics.yoy_claimant_change(m.stg_benefits),
+    ],
+)
+def test_analysis_windows_are_partitioned(models, build):
+    text = plan_text(build(models))
+    for operator in FORBIDDEN:
+        assert operator not in text
+
+
 def test_census_aggregation_combines_map_side(models):
     text = plan_text(analytics.census_geo_levels(models.stg_population))
     assert "partial_count" in text or "partial_" in text
