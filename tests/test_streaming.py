@@ -143,3 +143,14 @@ def versioned_read(spark, root):
     from labourlens.sinks import versioned
 
     return versioned.read_current(spark, root)
+
+
+def test_progress_table_reports_each_stream(spark):
+    root = tempfile.mkdtemp(prefix="labourlens-progress-")
+    _write(f"{root}/landing/raw/offers/archive/a.json", json.dumps([{"x": 1}, {"x": 2}]))
+    queries = ingest.start_landing_ingest(spark, f"{root}/landing", f"{root}/raw", f"{root}/ckpt", feeds=["offers"], available_now=True)
+    for q in queries:
+        q.awaitTermination()
+    got = [(r["name"], r["num_input_rows"]) for r in ingest.progress_table(spark, queries).collect()]
+    assert got[0][0] == "ingest_offers"
+    assert got[0][1] is not None
