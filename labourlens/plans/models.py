@@ -301,13 +301,13 @@ class FeedModels:
 
     @classmethod
     def staged(cls, spark: SparkSession, root: str, out_dir: str, deliveries: str = LATEST) -> "FeedModels":
-        """Models over staging tables written once to ``out_dir``.
+        """Models over the JSON feeds' staging tables written once to ``out_dir``.
 
         Several models read the same staging table; writing staging first
-        parses every JSON record once, and the models scan Parquet.
+        parses every JSON record once, and the models scan Parquet.  The
+        census staging is a column projection of Parquet and stays lazy.
         """
         from labourlens.plans.staging import write_staging
-        from labourlens.sinks.tables import write_table
 
         lazy = cls(spark, root, deliveries)
         overrides = {}
@@ -315,7 +315,6 @@ class FeedModels:
             overrides[name], _ = write_staging(
                 lazy.raw(spec.table), spec, f"{out_dir}/{name}", f"{out_dir}/quarantine_{spec.name}"
             )
-        overrides["stg_population"] = write_table(lazy.stg_population, f"{out_dir}/stg_population")
         return cls(spark, root, deliveries, overrides)
 
     def raw(self, table: str, deliveries: str | None = None) -> DataFrame:
