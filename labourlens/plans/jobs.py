@@ -26,6 +26,9 @@ from labourlens.sources import landing
 from labourlens.sources.raw import ALL, read_table
 from labourlens.workspace import new_run_dir
 
+# ---------------------------------------------------------------------------
+# Staging, models and marts.
+
 
 def _staging_job(spark: SparkSession, tables_dir: str, spec, name: str) -> DataFrame:
     models = FeedModels(spark, tables_dir)
