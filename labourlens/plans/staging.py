@@ -12,6 +12,9 @@ cannot be typed go to a quarantine table with the first reason that applies:
 
 The functions take the raw records already narrowed to the wanted
 deliveries (see ``sources.raw``) and stay lazy; repeated records are kept.
+``raw_data`` may be JSON text or a ``VARIANT`` (parsed once at ingestion):
+fields of a variant are read with ``try_variant_get`` and give the same text
+as a parse of the JSON, without tokenizing the record again.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labourlens.feeds import CENSUS_FIELDS, DOUBLE, LONG, MONTH, STRING, FeedSpec
 from labourlens.functions.typing import (
@@ -47,19 +51,30 @@ def type_records(records: DataFrame, spec: FeedSpec, months_as_text: bool = Fals
     next to the typed columns, so that callers can route rows to staging or
     to quarantine from one parse.
     """
-    parsed = records.select(
-        "record_id",
-        "delivery_id",
-        "delivered_at",
-        "raw_data",
-        json_fields(F.col("raw_data"), spec.columns, prefix="_t_"),
-    )
+    if isinstance(records.schema["raw_data"].dataType, T.VariantType):
+        parsed = records.select(
+            "record_id",
+            "delivery_id",
+            "delivered_at",
+            F.to_json("raw_data").alias("raw_data"),
+            *[F.expr(f"try_variant_get(raw_data, '$.{c}', 'string')").alias(f"_t_{c}") for c in spec.columns],
+            F.expr("try_variant_get(raw_data, '$', 'map<string, variant>') IS NOT NULL").alias("_is_object"),
+        )
+        object_check = F.col("_is_object")
+    else:
+        parsed = records.select(
+            "record_id",
+            "delivery_id",
+            "delivered_at",
+            "raw_data",
+            json_fields(F.col("raw_data"), spec.columns, prefix="_t_"),
+        )
+        object_check = F.json_object_keys("raw_data").isNotNull()
     text = {c: F.col(f"`_t_{c}`") for c in spec.columns}
-    # json_tuple gives only NULL values for input that is not a JSON object,
-    # so the second parse (json_object_keys) runs only for records with no
-    # declared key set.
+    # Non-objects give only NULL values, so the object check runs only for
+    # records with no declared key set.
     any_field = _any([v.isNotNull() for v in text.values()])
-    is_object = F.when(any_field, F.lit(True)).otherwise(F.json_object_keys("raw_data").isNotNull())
+    is_object = F.when(any_field, F.lit(True)).otherwise(object_check)
 
     month_text = text[spec.month_key]
     bad_number = _any([is_bad_number(text[c]) for c in spec.number_columns])

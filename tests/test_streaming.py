@@ -8,6 +8,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from builders import COLLECTED, DURABLE, benefit, census_rows, offer, raw_records, rows
 from labourlens.feeds import BENEFITS, OFFERS
 from labourlens.plans.models import FeedModels
@@ -154,3 +156,19 @@ def test_progress_table_reports_each_stream(spark):
     got = [(r["name"], r["num_input_rows"]) for r in ingest.progress_table(spark, queries).collect()]
     assert got[0][0] == "ingest_offers"
     assert got[0][1] is not None
+
+
+def test_landing_ingest_can_keep_variants(spark):
+    root = tempfile.mkdtemp(prefix="labourlens-variant-")
+    _write(f"{root}/landing/raw/jobseekers/archive/a.json", json.dumps([{"date": "2021-03", "categorie": "A", "nombre_de_demandeurs_d_emploi": 7}]))
+    for q in ingest.start_landing_ingest(spark, f"{root}/landing", f"{root}/raw", f"{root}/ckpt", feeds=["jobseekers"],
+                                         available_now=True, as_variant=True):
+        q.awaitTermination()
+    stored = spark.read.parquet(ingest.raw_table_path(f"{root}/raw", "jobseekers"))
+    assert stored.schema["raw_data"].dataType.typeName() == "variant"
+    assert json.loads(ingest.read_raw_tables(spark, f"{root}/raw", ["jobseekers"]).first()["raw_data"])["categorie"] == "A"
+    from labourlens.feeds import JOBSEEKERS
+
+    records = stored.withColumn("record_id", F.lit(1).cast("bigint")).withColumn("delivery_id", F.lit(1).cast("bigint")).withColumn(
+        "delivered_at", F.current_timestamp())
+    assert rows(stage_feed(records, JOBSEEKERS), "categorie", "nombre_de_demandeurs_d_emploi") == [("A", 7)]

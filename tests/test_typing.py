@@ -101,3 +101,22 @@ def test_schema_drift_counts_keys(spark):
     assert got["surprise"] == ("unknown", 2, 1, 1)
     assert got["nb_alloc"] == ("declared", 2, 0, 2)
     assert len(got) == 22
+
+
+def test_variant_records_type_like_json_text(spark, sf001):
+    """Records kept as VARIANT stage and quarantine exactly like the same records as JSON text."""
+    from pyspark.sql import functions as F
+
+    from labourlens.sources.raw import read_table
+
+    extra = raw_records(spark, [_jobseeker(nombre_de_demandeurs_d_emploi=True), _jobseeker(date="2021-3"), "[1, 2]",
+                                _jobseeker(nombre_de_demandeurs_d_emploi=12.5)], first_id=10**9)
+    for spec in (BENEFITS, OFFERS, JOBSEEKERS):
+        text = read_table(spark, sf001, spec.table)
+        if spec is JOBSEEKERS:
+            text = text.unionByName(extra)
+        variant = text.withColumn("raw_data", F.parse_json("raw_data"))
+        columns = spec.columns
+        assert rows(stage_feed(variant, spec), *columns) == rows(stage_feed(text, spec), *columns)
+        quarantined = ("record_id", "reason")
+        assert rows(quarantine_records(variant, spec), *quarantined) == rows(quarantine_records(text, spec), *quarantined)
