@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 
@@ -30,6 +31,24 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return columns, cur.fetchall()
 
 
+def _json_value(text: str):
+    """A JSON object's text in one canonical form (key order and 1 vs 1.0 do not matter)."""
+    def canonical(v):
+        if isinstance(v, dict):
+            return {k: canonical(x) for k, x in v.items()}
+        if isinstance(v, list):
+            return [canonical(x) for x in v]
+        if isinstance(v, float) and v.is_integer():
+            return int(v)
+        return v
+
+    try:
+        parsed = json.loads(text)
+    except ValueError:
+        return None
+    return json.dumps(canonical(parsed), sort_keys=True, ensure_ascii=False) if isinstance(parsed, dict) else None
+
+
 def _norm(value):
     if value is None:
         return (0, "")
@@ -45,7 +64,12 @@ def _norm(value):
         return (4, value.replace(tzinfo=None).isoformat())
     if isinstance(value, dt.date):
         return (4, value.isoformat())
-    return (5, str(value))
+    text = str(value)
+    if text.startswith("{"):
+        canonical = _json_value(text)
+        if canonical is not None:
+            return (6, canonical)
+    return (5, text)
 
 
 def _close(a, b) -> bool:
