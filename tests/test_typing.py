@@ -120,3 +120,17 @@ def test_variant_records_type_like_json_text(spark, sf001):
         assert rows(stage_feed(variant, spec), *columns) == rows(stage_feed(text, spec), *columns)
         quarantined = ("record_id", "reason")
         assert rows(quarantine_records(variant, spec), *quarantined) == rows(quarantine_records(text, spec), *quarantined)
+
+
+def test_staging_write_routes_rejected_records_to_quarantine(spark):
+    import tempfile
+
+    from labourlens.plans.staging import write_staging
+
+    records = raw_records(spark, [_jobseeker(), _jobseeker(date="03/2021"), "not json", _jobseeker(nombre_de_demandeurs_d_emploi="x")])
+    out = tempfile.mkdtemp(prefix="labourlens-staging-")
+    staged, quarantined = write_staging(records, JOBSEEKERS, f"{out}/stg", f"{out}/quarantine")
+    assert staged.count() == 1
+    got = rows(quarantined, "feed", "record_id", "reason")
+    assert got == [("jobseekers", 2, "bad_month"), ("jobseekers", 3, "bad_json"), ("jobseekers", 4, "bad_number")]
+    assert rows(quarantined.where("record_id = 3"), "raw_data") == [("not json",)]
