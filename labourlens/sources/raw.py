@@ -77,3 +77,24 @@ def newest_deliveries(records: DataFrame, n: int = 2) -> list[int]:
     per_delivery = records.groupBy("delivery_id").agg(F.max("delivered_at").alias("delivered_at"))
     top = per_delivery.orderBy(F.col("delivered_at").desc(), F.col("delivery_id").desc()).limit(n).collect()
     return [row["delivery_id"] for row in top]
+
+
+def latest_snapshot(spark: SparkSession, store_path: str) -> DataFrame:
+    """Rows of the latest delivery in a snapshot store (``snapshot=<yyyyMMdd_HHmmss>`` folders).
+
+    The newest label is found from the folder names alone, a metadata
+    listing, and only that folder is read; deliveries that share the label
+    are then told apart by ``delivered_at`` and ``delivery_id`` within it.
+    """
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(store_path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    labels = sorted(
+        status.getPath().getName()[len("snapshot="):]
+        for status in fs.listStatus(root)
+        if status.isDirectory() and status.getPath().getName().startswith("snapshot=")
+    )
+    if not labels:
+        raise ValueError(f"no snapshot under {store_path}")
+    newest = spark.read.option("basePath", store_path).parquet(f"{store_path.rstrip('/')}/snapshot={labels[-1]}")
+    return latest_delivery(newest).drop("snapshot")

@@ -76,3 +76,16 @@ def test_clustered_write_orders_rows(spark):
     per_file = back.withColumn("f", F.input_file_name()).groupBy("f").agg(F.min("k").alias("lo"), F.max("k").alias("hi")).collect()
     spans = sorted((r["lo"], r["hi"]) for r in per_file)
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_latest_snapshot_reads_only_the_newest_folder(spark):
+    from labourlens.sources.raw import latest_snapshot
+
+    schema = "record_id bigint, delivery_id bigint, delivered_at timestamp, raw_data string"
+    store = f"{_scratch()}/store"
+    files.write_snapshots(spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1, 10), "a"), (2, 2, dt.datetime(2024, 3, 1, 10), "b"),
+                                                 (3, 2, dt.datetime(2024, 3, 1, 10), "c")], schema), store)
+    latest = latest_snapshot(spark, store)
+    assert rows(latest, "record_id", "delivery_id") == [(2, 2), (3, 2)]
+    assert "snapshot" not in latest.columns
+    assert all("snapshot=20240301_100000" in f for f in latest.inputFiles())
