@@ -41,6 +41,7 @@ from labourlens.feeds import (
     OFFERS,
     OFFERS_COLLECTED,
     OTHER_AGE_RANK,
+    RAW_TABLES,
     WORKING_AGE_BANDS,
 )
 from labourlens.functions.numeric import percent_change, round_half_up, safe_ratio
@@ -53,7 +54,7 @@ from labourlens.operators.relational import (
     order_column,
 )
 from labourlens.plans.staging import quarantine_records, stage_census, stage_feed
-from labourlens.sources.raw import LATEST, latest_delivery_of_table, read_table, select_deliveries
+from labourlens.sources.raw import LATEST, latest_delivery_of_table, latest_snapshot, read_table, select_deliveries
 
 CLAIMANT_RATE_COLUMNS = [
     "annee_mois", "code_departement", "departement", "region", "nb_alloc", "nb_indemnises",
@@ -284,7 +285,10 @@ class FeedModels:
     ``deliveries`` is ``"latest"`` (one snapshot per feed, the default) or
     ``"all"`` (every delivery of the append-only raw layer, as delivered).
     Any staging table can be supplied ready-made through ``overrides``, for
-    instance when a build reads the tables it has just written.
+    instance when a build reads the tables it has just written.  With
+    ``snapshot_store``, ``root`` holds one snapshot store per feed
+    (``<root>/<feed>/snapshot=...``) and the latest delivery is found from
+    folder names alone.
     """
 
     def __init__(
@@ -293,11 +297,13 @@ class FeedModels:
         root: str | None,
         deliveries: str = LATEST,
         overrides: dict[str, DataFrame] | None = None,
+        snapshot_store: bool = False,
     ):
         self.spark = spark
         self.root = root
         self.deliveries = deliveries
         self.overrides = dict(overrides or {})
+        self.snapshot_store = snapshot_store
 
     @classmethod
     def staged(cls, spark: SparkSession, root: str, out_dir: str, deliveries: str = LATEST) -> "FeedModels":
@@ -319,6 +325,12 @@ class FeedModels:
 
     def raw(self, table: str, deliveries: str | None = None) -> DataFrame:
         which = deliveries or self.deliveries
+        if self.snapshot_store:
+            feed = {t: f for f, t in RAW_TABLES.items()}[table]
+            store = f"{self.root.rstrip('/')}/{feed}"
+            if which == LATEST:
+                return latest_snapshot(self.spark, store)
+            return self.spark.read.option("basePath", store).parquet(store).drop("snapshot")
         if which == LATEST:
             return latest_delivery_of_table(self.spark, self.root, table)
         return select_deliveries(read_table(self.spark, self.root, table), which)

@@ -89,3 +89,16 @@ def test_latest_snapshot_reads_only_the_newest_folder(spark):
     assert rows(latest, "record_id", "delivery_id") == [(2, 2), (3, 2)]
     assert "snapshot" not in latest.columns
     assert all("snapshot=20240301_100000" in f for f in latest.inputFiles())
+
+
+def test_models_over_snapshot_stores_equal_models_over_tables(spark, sf001):
+    from labourlens.feeds import RAW_TABLES
+    from labourlens.plans.models import FeedModels
+    from labourlens.sources.raw import read_table
+
+    root = _scratch()
+    for feed, table in RAW_TABLES.items():
+        files.write_snapshots(read_table(spark, sf001, table), f"{root}/{feed}")
+    from_stores = FeedModels(spark, root, snapshot_store=True).imbalance_score
+    from_tables = FeedModels(spark, sf001).imbalance_score
+    assert rows(from_stores, *from_tables.columns) == rows(from_tables, *from_tables.columns)
