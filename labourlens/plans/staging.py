@@ -118,28 +118,21 @@ def quarantine_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
 def write_staging(records: DataFrame, spec: FeedSpec, staging_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Type a feed once and write both its staging table and its quarantine table.
 
-    Only the typed columns and the rejection reason are persisted for the
-    two writes, so the JSON is parsed once and the raw text is not held by
-    the executors.  The raw text of the (few) rejected records is fetched
-    afterwards by joining their ids back to the records.  Each table is
-    replaced whole and scanned back.
+    The typed records are persisted for the two writes, so the JSON is
+    parsed once; they keep the raw text only on rejected records, so the
+    executors never hold a delivery's raw JSON.  Each table is replaced whole
+    and scanned back.
     """
     from pyspark import StorageLevel
 
     from labourlens.sinks.tables import write_table
 
-    typed = type_records(records, spec).drop("raw_data").persist(StorageLevel.MEMORY_AND_DISK)
+    rejected_only = F.when(F.col(REASON).isNotNull(), F.col("raw_data"))
+    typed = type_records(records, spec).withColumn("raw_data", rejected_only).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         staged = write_table(typed.where(F.col(REASON).isNull()).select(*spec.columns), staging_path)
-        rejected_ids = typed.where(F.col(REASON).isNotNull()).select("record_id", REASON)
-        raw = records.select(
-            "record_id",
-            F.to_json("raw_data").alias("raw_data")
-            if isinstance(records.schema["raw_data"].dataType, T.VariantType)
-            else F.col("raw_data"),
-        )
         rejected = (
-            raw.join(rejected_ids, "record_id")
+            typed.where(F.col(REASON).isNotNull())
             .select(F.lit(spec.name).alias("feed"), "record_id", REASON, "raw_data")
             .dropDuplicates(["record_id"])
         )
