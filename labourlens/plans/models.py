@@ -279,6 +279,17 @@ def territory_snapshot(claimant_rate_df: DataFrame, offer_density_df: DataFrame,
     )
 
 
+def _holds_snapshot_stores(spark: SparkSession, root: str | None) -> bool:
+    """True when ``root`` holds per-feed snapshot stores rather than ``<table>.parquet`` tables."""
+    if root is None:
+        return False
+    jvm = spark._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{BENEFITS.table}.parquet")):
+        return False
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{BENEFITS.name}"))
+
+
 class FeedModels:
     """Staging tables and models of one tables folder, built lazily and shared.
 
@@ -286,9 +297,9 @@ class FeedModels:
     ``"all"`` (every delivery of the append-only raw layer, as delivered).
     Any staging table can be supplied ready-made through ``overrides``, for
     instance when a build reads the tables it has just written.  With
-    ``snapshot_store``, ``root`` holds one snapshot store per feed
-    (``<root>/<feed>/snapshot=...``) and the latest delivery is found from
-    folder names alone.
+    ``snapshot_store`` (detected when not given), ``root`` holds one
+    snapshot store per feed (``<root>/<feed>/snapshot=...``) and the latest
+    delivery is found from folder names alone.
     """
 
     def __init__(
@@ -297,13 +308,13 @@ class FeedModels:
         root: str | None,
         deliveries: str = LATEST,
         overrides: dict[str, DataFrame] | None = None,
-        snapshot_store: bool = False,
+        snapshot_store: bool | None = None,
     ):
         self.spark = spark
         self.root = root
         self.deliveries = deliveries
         self.overrides = dict(overrides or {})
-        self.snapshot_store = snapshot_store
+        self.snapshot_store = _holds_snapshot_stores(spark, root) if snapshot_store is None else snapshot_store
 
     @classmethod
     def staged(cls, spark: SparkSession, root: str, out_dir: str, deliveries: str = LATEST) -> "FeedModels":

@@ -99,6 +99,6 @@ def test_models_over_snapshot_stores_equal_models_over_tables(spark, sf001):
     root = _scratch()
     for feed, table in RAW_TABLES.items():
         files.write_snapshots(read_table(spark, sf001, table), f"{root}/{feed}")
-    from_stores = FeedModels(spark, root, snapshot_store=True).imbalance_score
+    from_stores = FeedModels(spark, root).imbalance_score  # the layout is detected
     from_tables = FeedModels(spark, sf001).imbalance_score
     assert rows(from_stores, *from_tables.columns) == rows(from_tables, *from_tables.columns)
