@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from labourlens.workspace import new_run_dir
 
 #: Text bytes that a task works on at a time; a longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from labourlens.llm.batches import add_columns, written
+from labourlens.llm.batches import add_columns, slices, written
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def train(
         return DomainClassifier([], {}, np.zeros((0, 0)), np.zeros(0))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text", 1 << 18)):
             pairs = [
                 (f, d)
                 for d, t in zip(batch.column("domain").to_pylist(), batch.column("text").to_pylist())

@@ -6,10 +6,12 @@ row for each document, page or query.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlens.llm import decontaminate, language, mixing, secrets, simhash
+from labourlens.llm import decontaminate, extract, language, mixing, neighbours, secrets, simhash, token_counts
 from labourlens.llm.batches import written
 
 
@@ -79,3 +81,20 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     steps = mixing.fit_steps(narrow, model.domains, TARGET_SHARES)
     named = [F.get("shares", F.lit(k)).alias(f"p_{name}") for k, name in enumerate(model.domains)]
     return narrow.select("doc_id", "n_tokens", *named, mixing.rate(steps).alias("rate"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Words and greedy word pieces of every document; the vocabulary's folder is TOKENIZER_DIR by default."""
+    pieces = token_counts.read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_counts.with_token_counts(_table(spark, tables_dir, "documents").select("doc_id", "text"), pieces).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth embedding."""
+    return neighbours.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    pages = extract.extract_articles(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
