@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlens.llm import decontaminate, extract, language, mixing, neighbours, secrets, simhash, token_counts
+from labourlens.llm import decontaminate, extract, language, mixing, neighbours, repeats, secrets, simhash, token_counts
 from labourlens.llm.batches import written
 
 
@@ -98,3 +98,9 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article text of every web page."""
     pages = extract.extract_articles(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one has."""
+    kept = repeats.remove_repeats(_table(spark, tables_dir, "documents"), length=50)
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
