@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlens.llm import decontaminate, extract, language, mixing, neighbours, repeats, secrets, simhash, token_counts
+from labourlens.llm import decontaminate, extract, language, mixing, neighbours, perplexity, repeats, secrets, simhash, token_counts
 from labourlens.llm.batches import written
 
 
@@ -104,3 +104,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without passages of 50 bytes that an earlier one has."""
     kept = repeats.remove_repeats(_table(spark, tables_dir, "documents"), length=50)
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the documents outside fold 1 of 5."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = perplexity.score_texts(docs, training=_fold("doc_id", 5) != 1)
+    held_out = (_fold("doc_id", 5) == 1).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
