@@ -111,7 +111,12 @@ def find_contamination(
     spark = docs.sparkSession
     rows = benchmark.select(F.col(item_id).cast("string"), F.col(item_text)).dropna().toLocalIterator()
     working = StructType(
-        [StructField("n_words", LongType()), StructField("hit_spans", ArrayType(LongType())), StructField("items", ArrayType(StringType()))]
+        [
+            StructField("n_words", LongType()),
+            StructField("n_hit", LongType()),
+            StructField("items", ArrayType(StringType())),
+            StructField("hit_spans", ArrayType(LongType())),
+        ]
     )
     marked = docs
     blocks = 0
@@ -130,13 +135,7 @@ def find_contamination(
         blocks += 1
     if not blocks:
         marked = _mark(marked, spark.sparkContext.broadcast({}), working, text, False)
-    final = StructType([working["n_words"], StructField("n_hit", LongType()), working["items"]])
-
-    def finish(batch: pa.RecordBatch) -> list[pa.Array]:
-        spans = batch.column("hit_spans").to_pylist()
-        return [batch.column("n_words"), pa.array([_count_covered(s) for s in spans], pa.int64()), batch.column("items")]
-
-    return add_columns(marked, finish, final, text).drop("hit_spans")
+    return marked.drop("hit_spans")
 
 
 def _mark(docs: DataFrame, sent, working: StructType, text: str, again: bool) -> DataFrame:
@@ -153,6 +152,11 @@ def _mark(docs: DataFrame, sent, working: StructType, text: str, again: bool) ->
             counts.append(len(found))
             spans.append(edges)
             items.append(sorted(names))
-        return [pa.array(counts, pa.int64()), pa.array(spans, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
+        return [
+            pa.array(counts, pa.int64()),
+            pa.array([_count_covered(s) for s in spans], pa.int64()),
+            pa.array(items, pa.list_(pa.string())),
+            pa.array(spans, pa.list_(pa.int64())),
+        ]
 
     return add_columns(docs, compute, working, text)

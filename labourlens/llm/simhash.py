@@ -63,7 +63,8 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
     """64 words for each block of 64 fingerprints: word ``j`` holds bit ``j`` of them all."""
     padded = np.concatenate([fingerprints, np.zeros(-len(fingerprints) % _LANES, dtype=np.uint64)])
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, _LANES, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").reshape(-1, 64, 8).view(np.uint64)[:, :, 0]
+    planes = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(planes).view(np.uint64)[:, :, 0]
 
 
 def lanes_within(planes: np.ndarray, blocks: np.ndarray, queries: np.ndarray, radius: int) -> np.ndarray:
