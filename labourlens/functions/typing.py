@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 
 # Text accepted as a decimal number.  Spark renders JSON floats the way Java
 # prints doubles (``1.04E7``), so an exponent is accepted as well.
-NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A month as the feeds deliver it: four-digit year, dash, month 01 to 12.
-MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 # Wide enough for any bigint plus ten fractional digits.
 _ROUNDING_DECIMAL = "decimal(38,10)"
@@ -50,6 +50,22 @@ def is_json_object(raw: Column) -> Column:
     return F.json_object_keys(raw).isNotNull()
 
 
+def json_elements(text: Column, field: str | None = None) -> Column:
+    """Elements of a JSON array (or of an object's array ``field``) as variants.
+
+    An element that cannot be a variant, such as an object that has a key
+    twice, is NULL and leaves the others as they are.  Text that is no such
+    array gives NULL.
+    """
+
+    def parsed(element: str) -> Column:
+        if field is None:
+            return F.from_json(text, f"array<{element}>")
+        return F.from_json(text, f"struct<{field}: array<{element}>>")[field]
+
+    return F.coalesce(parsed("variant"), F.transform(parsed("string"), F.try_parse_json))
+
+
 def blank_to_null(value: Column) -> Column:
     """The file format declares the empty string NULL."""
     return F.when(value != F.lit(""), value)

@@ -18,7 +18,7 @@ from labourlens.feeds import BENEFITS, CENSUS_TABLE, JOBSEEKERS, MONTHLY_FEEDS,
 from labourlens.functions.periods import snapshot_label
 from labourlens.plans import analytics, builds, profiles, quality, revisions
 from labourlens.plans.models import MART_CLUSTER_KEYS, FeedModels
-from labourlens.plans.staging import schema_drift, stage_feed, write_staging
+from labourlens.plans.staging import preview_records, schema_drift, write_staging
 from labourlens.sinks import files
 from labourlens.sinks.tables import write_clustered, write_partitioned, write_table
 from labourlens.sources import api_pages as api_sources
@@ -402,9 +402,11 @@ def snapshot_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Up to n typed offer rows straight from the raw records, months as text."""
-    records = read_table(spark, tables_dir, OFFERS.table)
-    return stage_feed(records, OFFERS, months_as_text=True).limit(n)
+    """Up to n typed offer rows straight from the raw records, months as delivered.
+
+    Records that staging rejects are shown too, with NULL for what has no type.
+    """
+    return preview_records(read_table(spark, tables_dir, OFFERS.table).limit(n), OFFERS)
 
 
 def ndjson_export(spark: SparkSession, tables_dir: str) -> DataFrame:

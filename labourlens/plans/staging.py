@@ -44,12 +44,13 @@ def _any(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions) if conditions else F.lit(False)
 
 
-def type_records(records: DataFrame, spec: FeedSpec, months_as_text: bool = False) -> DataFrame:
+def type_records(records: DataFrame, spec: FeedSpec, months_as_text: bool | str = False) -> DataFrame:
     """Typed columns of every record, plus its rejection ``reason`` (NULL if kept).
 
     Keeps ``record_id``, ``delivery_id``, ``delivered_at`` and ``raw_data``
     next to the typed columns, so that callers can route rows to staging or
-    to quarantine from one parse.
+    to quarantine from one parse.  Months kept as text are NULL where they are
+    empty, unless ``months_as_text`` is ``"delivered"``.
     """
     if isinstance(records.schema["raw_data"].dataType, T.VariantType):
         parsed = records.select(
@@ -72,9 +73,10 @@ def type_records(records: DataFrame, spec: FeedSpec, months_as_text: bool = Fals
         object_check = F.json_object_keys("raw_data").isNotNull()
     text = {c: F.col(f"`_t_{c}`") for c in spec.columns}
     # Non-objects give only NULL values, so the object check runs only for
-    # records with no declared key set.
+    # records with no declared key set.  The parser stops at the object's end;
+    # text after it shows in the last character.
     any_field = _any([v.isNotNull() for v in text.values()])
-    is_object = F.when(any_field, F.lit(True)).otherwise(object_check)
+    is_object = F.when(any_field, F.col("raw_data").rlike(r"\}\s*\z")).otherwise(object_check)
 
     month_text = text[spec.month_key]
     bad_number = _any([is_bad_number(text[c]) for c in spec.number_columns])
@@ -86,7 +88,9 @@ def type_records(records: DataFrame, spec: FeedSpec, months_as_text: bool = Fals
     typed = []
     for name, kind in spec.fields:
         value = blank_to_null(text[name])
-        if kind == STRING or (kind == MONTH and months_as_text):
+        if kind == MONTH and months_as_text == "delivered":
+            typed.append(text[name].alias(name))
+        elif kind == STRING or (kind == MONTH and months_as_text):
             typed.append(value.alias(name))
         elif kind == MONTH:
             typed.append(month_start(value).alias(name))
@@ -105,6 +109,13 @@ def stage_feed(records: DataFrame, spec: FeedSpec, months_as_text: bool = False)
     return typed.where(F.col(REASON).isNull()).select(*spec.columns)
 
 
+def preview_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Declared columns of every record, rejected ones included; text that isn't a JSON object gives only NULLs."""
+    typed = type_records(records, spec, months_as_text="delivered")
+    readable = F.coalesce(F.col(REASON) != BAD_JSON, F.lit(True))
+    return typed.select(*[F.when(readable, F.col(c)).alias(c) for c in spec.columns])
+
+
 def quarantine_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
     """Rejected records: ``feed, record_id, reason, raw_data``, one row per record id."""
     typed = type_records(records, spec)

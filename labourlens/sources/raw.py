@@ -5,7 +5,7 @@ are append-only, so one table holds many deliveries.  The staging layer reads
 the latest delivery by default: the delivery with the greatest
 ``delivered_at``, ties broken by the greatest ``delivery_id``.
 
-The latest delivery id is looked up once (an aggregate over two narrow
+The latest delivery id is looked up first (an aggregate over two narrow
 columns) and applied as a literal filter, so that the filter reaches the
 Parquet scan and skips the row groups of older deliveries.  A join against
 the aggregate would read every delivery's payload first.
@@ -46,21 +46,9 @@ def latest_delivery(records: DataFrame) -> DataFrame:
     return records.where(F.col("delivery_id") == F.lit(delivery))
 
 
-# Latest delivery id per raw table, keyed by the table's path and file list.
-# Raw tables are append-only: a new delivery adds files, which changes the key.
-_LATEST_BY_FILES: dict[tuple, int | None] = {}
-
-
 def latest_delivery_of_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The latest delivery of a stored raw table, its id looked up once per file list."""
-    records = read_table(spark, root, name)
-    key = (spark.sparkContext.applicationId, table_path(root, name), tuple(sorted(records.inputFiles())))
-    if key not in _LATEST_BY_FILES:
-        _LATEST_BY_FILES[key] = latest_delivery_id(records)
-    delivery = _LATEST_BY_FILES[key]
-    if delivery is None:
-        return records.where(F.lit(False))
-    return records.where(F.col("delivery_id") == F.lit(delivery))
+    """The latest delivery of a stored raw table as it is now."""
+    return latest_delivery(read_table(spark, root, name))
 
 
 def select_deliveries(records: DataFrame, which: str = LATEST) -> DataFrame:

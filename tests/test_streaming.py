@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import itertools
 import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import COLLECTED, DURABLE, benefit, census_rows, offer, raw_records, rows
@@ -172,3 +174,44 @@ def test_landing_ingest_can_keep_variants(spark):
     records = stored.withColumn("record_id", F.lit(1).cast("bigint")).withColumn("delivery_id", F.lit(1).cast("bigint")).withColumn(
         "delivered_at", F.current_timestamp())
     assert rows(stage_feed(records, JOBSEEKERS), "categorie", "nombre_de_demandeurs_d_emploi") == [("A", 7)]
+
+
+def test_a_delivery_split_over_batches_is_staged_whole(spark):
+    root = tempfile.mkdtemp(prefix="labourlens-split-")
+    part = lambda n, delivery, at: raw_records(spark, [offer("01", "2021-01", COLLECTED, DURABLE, n)], delivery_id=delivery, delivered_at=at)
+    table = refresh.LatestStagingTable(spark, root, OFFERS)
+    table.process_batch(part(1, 1, T1), 0)
+    for batch_id, n in ((1, 21), (2, 22), (3, 23), (3, 23)):  # the last batch is run again
+        table.process_batch(part(n, 2, T2), batch_id)
+    table.process_batch(part(1, 1, T1), 4)  # late rows of the older delivery
+    assert rows(table.read(), "nombre_d_offres_d_emploi") == [(21,), (22,), (23,)]
+
+
+@pytest.mark.parametrize("order", list(itertools.permutations(["benefits", "offers", "census"])))
+def test_the_mart_waits_for_all_feeds_in_any_order(spark, order):
+    root = tempfile.mkdtemp(prefix="labourlens-order-")
+    batches = {
+        "benefits": [raw_records(spark, [benefit("01", month, 400)], delivery_id=2, delivered_at=T2) for month in ("2021-01", "2021-02")],
+        "offers": [raw_records(spark, [offer("01", "2021-01", COLLECTED, DURABLE, 100)], delivery_id=5, delivered_at=T1)],
+        "census": [census_rows(spark, [("01", "Y25T54", "_T", "2021", 5000.0)], delivery_id=9, delivered_at=T1)],
+    }
+    refresher = refresh.ImbalanceRefresher(spark, root)
+    for feed in order:
+        assert refresher.read() is None
+        refresher.process_batch(feed, batches[feed][0], 0)
+    assert refresher.read().count() == 1
+    refresher.process_batch("benefits", batches["benefits"][1], 1)
+    assert rows(refresher.read(), "annee_mois", "nb_offres") == [(dt.date(2021, 1, 1), 100), (dt.date(2021, 2, 1), None)]
+    assert not refresher.refresh()
+
+
+def test_one_bad_element_or_line_does_not_lose_its_file(spark):
+    root = tempfile.mkdtemp(prefix="labourlens-bad-")
+    # Deliberately damaged for the test: a key given twice, a cut-off array and a bad line.
+    _write(f"{root}/raw/offers/archive/twice.json", '[{"a": 1}, {"a": 2, "a": 3}, {"a": 4}]')
+    _write(f"{root}/raw/offers/archive/cut.json", '[{"a": 5}, {"a"')
+    _write(f"{root}/raw/offers/archive/lines.json", '{"a": 6}\n{"a": \n{"a": 7}\n\n')
+    got = sorted(json.loads(r["raw_data"])["a"] for r in ingest.read_landing_files(spark, root, "offers").collect())
+    assert got == [1, 4, 6, 7]
+    bad = ingest.read_landing_rejects(spark, root, "offers").collect()
+    assert sorted((r["file_path"].rsplit("/", 1)[-1], r["position"]) for r in bad) == [("cut.json", 0), ("lines.json", 0), ("twice.json", 1)]

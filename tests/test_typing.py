@@ -6,7 +6,7 @@ import datetime as dt
 
 from builders import raw_records, rows
 from labourlens.feeds import BENEFITS, JOBSEEKERS, OFFERS
-from labourlens.plans.staging import quarantine_records, schema_drift, stage_feed
+from labourlens.plans.staging import preview_records, quarantine_records, schema_drift, stage_feed
 
 
 def _jobseeker(**values):
@@ -134,3 +134,26 @@ def test_staging_write_routes_rejected_records_to_quarantine(spark):
     got = rows(quarantined, "feed", "record_id", "reason")
     assert got == [("jobseekers", 2, "bad_month"), ("jobseekers", 3, "bad_json"), ("jobseekers", 4, "bad_number")]
     assert rows(quarantined.where("record_id = 3"), "raw_data") == [("not json",)]
+
+
+def test_text_after_the_object_and_a_line_break_after_the_month_are_rejected(spark):
+    good = '{"date": "2021-03", "categorie": "A"}'  # damaged below for the test
+    records = raw_records(spark, [good, good + " trailing", good + " \n", _jobseeker(date="2021-03\n"), _jobseeker(nombre_de_demandeurs_d_emploi="7\n")])
+    assert rows(quarantine_records(records, JOBSEEKERS), "record_id", "reason") == [(2, "bad_json"), (4, "bad_month"), (5, "bad_number")]
+
+
+def test_preview_shows_every_record_with_months_as_delivered(spark):
+    records = raw_records(spark, ["[]", _jobseeker(date=""), _jobseeker(date="03/2021"), _jobseeker(nombre_de_demandeurs_d_emploi="many")])
+    got = preview_records(records, JOBSEEKERS).select("date", "nombre_de_demandeurs_d_emploi").collect()
+    assert [tuple(r) for r in got] == [(None, None), ("", 10), ("03/2021", 10), ("2021-03", None)]
+
+
+def test_a_replaced_table_gives_its_new_delivery(spark, tmp_path):
+    import datetime
+
+    from labourlens.sources.raw import latest_delivery_of_table
+
+    for delivery in (1, 2):
+        records = raw_records(spark, [_jobseeker()] * delivery, delivery_id=delivery, delivered_at=datetime.datetime(2024, 1, 1))
+        records.toPandas().to_parquet(tmp_path / "records.parquet", coerce_timestamps="us")
+        assert latest_delivery_of_table(spark, str(tmp_path), "records").count() == delivery
