@@ -85,8 +85,9 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Words and greedy word pieces of every document; the vocabulary's folder is TOKENIZER_DIR by default."""
-    pieces = token_counts.read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return token_counts.with_token_counts(_table(spark, tables_dir, "documents").select("doc_id", "text"), pieces).drop("text")
+    pieces, endings = token_counts.read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_counts.with_token_counts(docs, pieces, endings=endings).drop("text")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import os
 import random
 import re
 from urllib.parse import quote
@@ -137,6 +138,21 @@ def test_word_pieces_equal_greedy_matching(docs, empty):
     assert token_counts.with_token_counts(empty, pieces).count() == 0
 
 
+def test_pieces_for_word_ends_match_only_there():
+    pieces, endings = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    inner, last = set(pieces), set(endings)
+    assert len(last - inner) > 20_000
+
+    def greedy(word: bytes) -> int:
+        fits = lambda n: n == 1 or word[:n] in (last if n == len(word) else inner)
+        return 1 + greedy(word[next(n for n in range(len(word), 0, -1) if fits(n)) :]) if word else 0
+
+    rng = random.Random(6)
+    joined = [b"".join(rng.choices(pieces, k=2)) + rng.choice(endings) for _ in range(5000)]
+    words = [b"", *endings[::7], *pieces[::7], *joined]
+    assert token_counts.count_pieces(words, token_counts.build(pieces, endings)).tolist() == [greedy(w) for w in words]
+
+
 def test_near_duplicate_groups_equal_comparing_all_fingerprints(docs, empty):
     rows = simhash.near_duplicate_groups(docs).collect()
     prints = {r.doc_id: int(r.fingerprint, 16) for r in rows}
