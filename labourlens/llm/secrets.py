@@ -1,9 +1,9 @@
 """Secret scan: find credentials in texts, also where they are encoded.
 
-A text is the first layer of a worklist.  Parts of a layer that are URL-encoded,
-written as Unicode escapes, in base64, or compressed below base64 are decoded to
-layers of their own, which are scanned and unwrapped in turn until nothing new
-appears.  Every character of a layer knows which span of the original text it
+A text is the first layer of a worklist.  A layer with URL or Unicode escapes
+gives another with these decoded, and so does each part in base64, also broken
+over lines or compressed.  The new layers are scanned and unwrapped in turn until
+nothing new appears.  Every character of a layer knows which span of the original text it
 comes from, so a secret found in any layer is reported where it stands.
 """
 
@@ -13,7 +13,10 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,11 +34,11 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]+"), 0, 24),
 }
-_PART = re.compile(r"\S+")
 _URL_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _ESCAPE_SIGNS = {_URL_BYTES: "%", _UNICODE_ESCAPES: "\\u"}
 _BASE64_PART = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64_NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
 _BASE64_RUN = 16
 #: Words of which a text with an "assign" secret holds one, in lower case.
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
@@ -77,25 +80,27 @@ def scan(text: str) -> list[Span]:
     return spans
 
 
-def _unescape(layer: Layer, part: re.Match[str], escapes: re.Pattern[str], decode) -> Layer | None:
-    """The part with its runs of escapes decoded, each character mapped to the run that it comes from."""
+def _unescape(layer: Layer, escapes: re.Pattern[str], decode) -> Layer | None:
+    """The layer with its runs of escapes decoded, each character mapped to the run that it comes from."""
     text: list[str] = []
     starts: list[int] = []
     ends: list[int] = []
-    at = part.start()
-    for run in escapes.finditer(layer.text, part.start(), part.end()):
+    at = 0
+    for run in escapes.finditer(layer.text):
         decoded = decode(run[0])
-        if decoded is None:
-            return None
+        if decoded.lower() == run[0].lower():  # nothing in it can be decoded
+            continue
         text += [layer.text[at : run.start()], decoded]
         starts += layer.starts[at : run.start()]
         ends += layer.ends[at : run.start()]
         starts += [layer.starts[run.start()]] * len(decoded)
         ends += [layer.ends[run.end() - 1]] * len(decoded)
         at = run.end()
-    text.append(layer.text[at : part.end()])
-    starts += layer.starts[at : part.end()]
-    ends += layer.ends[at : part.end()]
+    if not text:
+        return None
+    text.append(layer.text[at:])
+    starts += layer.starts[at:]
+    ends += layer.ends[at:]
     return Layer("".join(text), starts, ends)
 
 
@@ -108,47 +113,92 @@ def _as_text(data: bytes) -> str | None:
     return text if all(c.isprintable() or c.isspace() for c in text) else None
 
 
-def _percent(run: str) -> str | None:
-    try:
-        return bytes.fromhex(run.replace("%", "")).decode()
-    except UnicodeDecodeError:
-        return None
+def _percent(run: str) -> str:
+    """The run as UTF-8; bytes that aren't stay escaped."""
+    text = bytes.fromhex(run.replace("%", "")).decode(errors="surrogateescape")
+    return re.sub("[\udc80-\udcff]", lambda m: f"%{ord(m[0]) - 0xDC00:02X}", text)
 
 
-def _code_units(run: str) -> str | None:
-    try:
-        return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be")
-    except UnicodeDecodeError:
-        return None
+def _code_units(run: str) -> str:
+    """The run as UTF-16; halves of pairs stay escaped."""
+    text = bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "surrogatepass")
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
+def _decompress(data: bytes) -> bytes:
+    """What is below all layers of gzip and zlib."""
+    seen = set()
+    while (data[:2] == b"\x1f\x8b" or data[:1] == b"\x78") and data not in seen:  # some data decompresses to itself
+        seen.add(data)
+        try:
+            data = zlib.decompress(data, wbits=47)
+        except zlib.error:
+            break
+    return data
 
 
-def _unpack(part: str) -> str | None:
-    """Text in base64, or in gzip or zlib below base64."""
-    bare = part.rstrip("=").replace("-", "+").replace("_", "/")
+def _base64_parts(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Places of the lines of each part that can be base64: every run alone, and runs on consecutive lines.
+
+    Wrapped base64 has lines of one length, but its first line can follow other
+    text and its last one is shorter.  A word on the next line can look like one more.
+    """
+    done = 0
+    for match in _BASE64_PART.finditer(text):
+        yield [match.span()]
+        if match.start() < done:
+            continue
+        lines = [match.span()]
+        while lines[-1][1] - lines[-1][0] >= _BASE64_RUN and text[lines[-1][1] - 1] != "=":
+            following = _BASE64_NEXT_LINE.match(text, lines[-1][1])
+            if not following:
+                break
+            lines.append(following.span(1))
+        done = lines[-1][1]
+        sizes = [end - start for start, end in lines]
+        first = 0
+        while first < len(lines):
+            last = first
+            while last + 1 < len(lines) and sizes[last + 1] == sizes[first]:
+                last += 1
+            for a in (first - 1, first):
+                for b in (last, last + 1):
+                    if 0 <= a < b < len(lines):
+                        yield lines[a : b + 1]
+            first = last + 1
+
+
+def _unpack(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
+    """Text in base64, each character mapped to its lines, or in gzip or zlib below base64, mapped to all of them."""
+    bare = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(bare + "=" * (-len(bare) % 4), validate=True)
     except (binascii.Error, ValueError):
         return None
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            data = zlib.decompress(data, wbits=47)
-        except zlib.error:
-            pass
-    return _as_text(data)
+    plain = _decompress(data)
+    text = _as_text(plain)
+    if not text:
+        return None
+    starts, ends = [layer.starts[a] for a, _ in lines], [layer.ends[b - 1] for _, b in lines]
+    if len(lines) == 1 or plain is not data:
+        return Layer(text, [starts[0]] * len(text), [ends[-1]] * len(text))
+    breaks = list(accumulate(b - a for a, b in lines[:-1]))
+    after = list(accumulate(len(c.encode()) for c in text))  # bytes up to the end of each character
+    return Layer(
+        text,
+        [starts[bisect_right(breaks, byte * 4 // 3)] for byte in [0, *after[:-1]]],
+        [ends[bisect_right(breaks, (byte * 8 - 1) // 6)] for byte in after],
+    )
 
 
 def unwrap(layer: Layer) -> list[Layer]:
     """The layers directly below ``layer``."""
     found: list[Layer | None] = []
     for escapes, decode in ((_URL_BYTES, _percent), (_UNICODE_ESCAPES, _code_units)):
-        if _ESCAPE_SIGNS[escapes] in layer.text and escapes.search(layer.text):
-            parts = (m for m in _PART.finditer(layer.text) if escapes.search(m[0]))
-            found += [_unescape(layer, m, escapes, decode) for m in parts]
-    for match in _BASE64_PART.finditer(layer.text) if _has_run(layer.text, _BASE64_SIGNS, _BASE64_RUN) else ():
-        text = _unpack(match[0])
-        if text:
-            start, end = layer.starts[match.start()], layer.ends[match.end() - 1]
-            found.append(Layer(text, [start] * len(text), [end] * len(text)))
+        if _ESCAPE_SIGNS[escapes] in layer.text:
+            found.append(_unescape(layer, escapes, decode))
+    if _has_run(layer.text, _BASE64_SIGNS, _BASE64_RUN):
+        found += [_unpack(layer, lines) for lines in _base64_parts(layer.text)]
     return [x for x in found if x is not None]
 
 

@@ -202,6 +202,22 @@ def test_secrets_are_found_in_every_encoding(spark, docs, empty):
     assert secrets.redact(empty).count() == 0
 
 
+def test_secrets_are_found_beside_undecodable_escapes_over_lines_and_below_two_compressions():
+    found = lambda text: [text[a:b] for a, b, _ in secrets.find_spans(text)[1]]  # credentials here are made up for the test
+    assert found("?name=Jos%E9&api%5Fkey%3Dabcdef123") == ["api%5Fkey%3Dabcdef123"]
+    assert found("see password%3D hunter2abc") == ["password%3D hunter2abc"]
+    assert found("%E9%70assword=hunter2abc") == ["%E9%70assword=hunter2abc"]
+    assert found("\\ud83d password\\u003d hunter2abc") == ["password\\u003d hunter2abc"]
+    noise = " ".join(str(i * i) for i in range(90))
+    for data in (gzip.compress(f"{noise} token=not-a-real-one".encode()), gzip.compress(gzip.compress(b"token=not-a-real-one"))):
+        packed = base64.b64encode(data).decode()
+        for width in (20, 64, 76, 1000):
+            block = "\n".join(packed[i : i + width] for i in range(0, len(packed), width))
+            assert found(f"key: {block}\nThe end") == [block]
+    lines = base64.encodebytes(f"{'x ' * 24}token=not-a-real-one {'y ' * 50}".encode()).decode().split("\n")
+    assert "\n".join(lines[:2]) in found("\n".join(lines))
+
+
 def test_rates_meet_the_targets(spark, empty):
     rng = random.Random(2)
     word = {"good": "plain", "bad": "nasty"}
