@@ -5,7 +5,9 @@ language; the language that needs the fewest phrases, each weighted with the
 bits of a pointer into its sample, is the text's language.  A suffix automaton
 recognises all phrases of a sample.  Its missing transitions are filled in with
 "end the phrase, start the next one here", so that parsing is one table look-up
-for each letter, done for many segments of text at once.
+for each letter, done for many segments of text at once.  Every letter of the
+samples keeps its own symbol, whatever the number of scripts: a table has columns
+for the letters of its own sample, and rows only for states with several transitions.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from labourlens.llm.batches import add_columns
 UNDETERMINED = "und"
 #: Letters parsed in one go; phrases end where a segment does.
 SEGMENT = 256
-_SPACE, _OTHER, _END, _FIRST_LETTER = 0, 1, 2, 3
+_SPACE, _OTHER, _FIRST_LETTER = 0, 1, 2
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,25 @@ class LanguageModel:
     letters: str
 
 
+@dataclass(frozen=True)
+class ParseTable:
+    """Moves of one language: next state × 2, plus 1 where a phrase ends.
+
+    ``columns`` gives each symbol's column, 0 if the sample lacks it.  A state
+    moves by its ``row`` of ``moves``, except at its ``only_column``.
+    """
+
+    columns: np.ndarray
+    row: np.ndarray
+    moves: np.ndarray
+    only_column: np.ndarray
+    only_move: np.ndarray
+
+    def move(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        column = self.columns[symbols]
+        return np.where(self.only_column[states] == column, self.only_move[states], self.moves[self.row[states], column])
+
+
 def suffix_automaton(symbols: list[int]) -> np.ndarray:
     """Transitions (state, symbol, next state) of the automaton of all substrings; state 0 is the start."""
     following: list[dict[int, int]] = [{}]
@@ -74,7 +95,7 @@ def suffix_automaton(symbols: list[int]) -> np.ndarray:
 def _symbol_table(letters: str) -> np.ndarray:
     """Symbol of each code point: a letter in either case, another letter, or a space for the rest."""
     known = {letter: _FIRST_LETTER + i for i, letter in enumerate(letters)}
-    table = np.zeros(0x110000, dtype=np.uint8)
+    table = np.zeros(0x110000, dtype=np.int32)
     for point in range(len(table)):
         char = chr(point)
         if unicodedata.category(char)[0] == "L":
@@ -93,23 +114,32 @@ def _symbols(texts: list[str], letters: str) -> tuple[np.ndarray, np.ndarray]:
     return symbols[keep], np.diff(kept[np.concatenate([[0], ends])])
 
 
-def _parse_table(transitions: np.ndarray, symbols: int) -> np.ndarray:
-    """Next state × 2 for (state, symbol), plus 1 where a phrase ends."""
+def _parse_table(transitions: np.ndarray, symbols: int) -> ParseTable:
+    """The table of an automaton over ``symbols`` symbols."""
+    state, symbol, following = transitions.T
+    used, column = np.unique(symbol, return_inverse=True)
+    column += 1
+    columns = np.zeros(symbols, dtype=np.int32)
+    columns[used] = np.arange(1, len(used) + 1)
     states = int(transitions[:, [0, 2]].max(initial=0)) + 1
-    table = np.full((states, symbols), -1, dtype=np.int32)
-    table[transitions[:, 0], transitions[:, 1]] = transitions[:, 2] * 2
-    start = np.where(table[0] < 0, 1, table[0])  # a symbol that the sample lacks is a phrase
-    start[_END] = 0
-    missing = table < 0
-    table = np.where(missing, start | 1, table)
-    table[0] = start
-    return table.ravel()
-
-
-def phrase_counts(texts: list[str], tables: list[np.ndarray], letters: str) -> np.ndarray:
+    several = np.bincount(state, minlength=states) > 1
+    several[0] = True
+    row = np.where(several, np.cumsum(several), 0).astype(np.int32)  # row 0: the phrase ends at every symbol
+    start = np.ones(len(used) + 1, dtype=np.int32)  # a symbol that the sample lacks is a phrase
+    start[column[state == 0]] = following[state == 0] * 2
+    moves = np.tile(start | 1, (int(several.sum()) + 1, 1))
+    moves[row[0]] = start
+    wide = several[state]
+    moves[row[state[wide]], column[wide]] = following[wide] * 2
+    only_column, only_move = np.full(states, -1, dtype=np.int32), np.zeros(states, dtype=np.int32)
+    only_column[state[~wide]] = column[~wide]
+    only_move[state[~wide]] = following[~wide] * 2
+    return ParseTable(columns, row, moves, only_column, only_move)
+
+
+def phrase_counts(texts: list[str], tables: list[ParseTable], letters: str) -> np.ndarray:
     """Phrases that each text takes by each language's table: one row for each text."""
     symbols, lengths = _symbols(texts, letters)
-    width = _FIRST_LETTER + len(letters)
     pieces = -(-lengths // SEGMENT)
     text = np.repeat(np.arange(len(texts)), pieces)
     begins = np.cumsum(lengths) - lengths
@@ -125,7 +155,7 @@ def phrase_counts(texts: list[str], tables: list[np.ndarray], letters: str) -> n
         live = int(np.searchsorted(-size, -step))  # segments longer than step
         symbol = symbols[begin[:live] + step]
         for k, table in enumerate(tables):
-            move = table[states[k, :live] * width + symbol]
+            move = table.move(states[k, :live], symbol)
             phrases[k, :live] += move & 1
             states[k, :live] = move >> 1
     phrases += states != 0
@@ -159,8 +189,7 @@ def train(
     samples: dict[str, str] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["hash"])):
         samples[row["lang"]] = samples.get(row["lang"], "") + row["text"] + "\n"
-    seen = sorted({c for s in samples.values() for c in s.lower() if unicodedata.category(c)[0] == "L"})
-    letters = "".join(seen[: 255 - _FIRST_LETTER])
+    letters = "".join(sorted({c for s in samples.values() for c in s.lower() if unicodedata.category(c)[0] == "L"}))
     parsed = {k: _symbols([s], letters)[0] for k, s in samples.items()}
     return LanguageModel(
         languages=list(samples),
@@ -196,10 +225,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     return add_columns(docs, compute, fields, text)
 
 
-_loaded_models: dict[int, tuple[LanguageModel, list[np.ndarray]]] = {}
+_loaded_models: dict[int, tuple[LanguageModel, list[ParseTable]]] = {}
 
 
-def _loaded(sent) -> tuple[LanguageModel, list[np.ndarray]]:
+def _loaded(sent) -> tuple[LanguageModel, list[ParseTable]]:
     """The broadcast model with its parse tables, built once in each Python worker."""
     model = sent.value
     if id(model) not in _loaded_models:

@@ -187,6 +187,18 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert language.identify(empty, model).count() == 0
 
 
+def test_languages_of_many_scripts_are_told_apart(spark):
+    rng = random.Random(8)  # made-up words of three letters from a range of each script
+
+    def sentence(first: int) -> str:
+        return " ".join("".join(chr(first + rng.randrange(300)) for _ in range(3)) for _ in range(90))
+
+    scripts = {"han": 0x4E00, "hangul": 0xAC00, "vai": 0xA500, "yi": 0xA000}
+    labelled = spark.createDataFrame([(sentence(first), name) for name, first in scripts.items() for _ in range(9)], "text string, lang string")
+    asked = spark.createDataFrame([(name, sentence(first)) for name, first in scripts.items()], "script string, text string")
+    assert all(r.lang_pred == r.script for r in language.identify(asked, language.train(labelled)).collect())
+
+
 def test_secrets_are_found_in_every_encoding(spark, docs, empty):
     plain = "api_key=not-a-real-key-1"  # credentials here are made up for the test
     packed = base64.b64encode(gzip.compress(quote(plain, safe="").encode(), mtime=0)).decode()
