@@ -7,11 +7,12 @@ row for each document, page or query.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlens.llm import decontaminate, extract, language, mixing, neighbours, perplexity, repeats, secrets, simhash, token_counts
+from labourlens.llm import decontaminate, extract, language, manifest, mixing, neighbours, perplexity, repeats, secrets, simhash, token_counts
 from labourlens.llm.batches import written
 
 
@@ -113,3 +114,21 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = perplexity.score_texts(docs, training=_fold("doc_id", 5) != 1)
     held_out = (_fold("doc_id", 5) == 1).alias("held_out")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def manifest_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, tried on copies of which a third had their text lower-cased."""
+    docs = _table(spark, tables_dir, "documents")
+    fields = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    leaf = manifest.digest_of(*fields.values())
+    lowered = manifest.digest_of(*(fields | {"text": F.translate("text", string.ascii_uppercase, string.ascii_lowercase)}).values())
+    proofs = manifest.dataset_manifest(docs, leaf, received=F.when(_fold("doc_id", 3) == 0, lowered).otherwise(leaf))
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
