@@ -32,18 +32,19 @@ def add_columns(
     df: DataFrame,
     compute: Callable[[pa.RecordBatch], list[pa.Array]],
     fields: StructType,
-    text: str = "text",
+    text: str | None = "text",
 ) -> DataFrame:
     """``df`` with the columns that ``compute`` derives from slices of its rows.
 
-    An input column that has the name of a new one is replaced.
+    An input column that has the name of a new one is replaced.  Without a
+    ``text`` column to measure, ``compute`` gets whole batches.
     """
     kept = [f for f in df.schema.fields if f.name not in fields.names]
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text) if text else [batch]:
                 columns = [part.column(n) for n in names] + compute(part)
                 yield pa.RecordBatch.from_arrays(columns, names=names + fields.names)
 

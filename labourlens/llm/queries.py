@@ -12,7 +12,21 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlens.llm import decontaminate, extract, language, manifest, mixing, neighbours, perplexity, repeats, secrets, simhash, token_counts
+from labourlens.llm import (
+    decontaminate,
+    extract,
+    language,
+    lines,
+    manifest,
+    mixing,
+    neighbours,
+    perplexity,
+    repeats,
+    secrets,
+    simhash,
+    token_counts,
+    whitening,
+)
 from labourlens.llm.batches import written
 
 
@@ -119,10 +133,11 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manifest_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merkle proof of every document, tried on copies of which a third had their text lower-cased."""
     docs = _table(spark, tables_dir, "documents")
-    fields = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
-    leaf = manifest.digest_of(*fields.values())
-    lowered = manifest.digest_of(*(fields | {"text": F.translate("text", string.ascii_uppercase, string.ascii_lowercase)}).values())
-    proofs = manifest.dataset_manifest(docs, leaf, received=F.when(_fold("doc_id", 3) == 0, lowered).otherwise(leaf))
+    kept = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    arrived = F.when(_fold("doc_id", 3) == 0, lowered).otherwise(F.col("text"))
+    leaf = manifest.digest_of(*kept, F.col("text"))
+    proofs = manifest.dataset_manifest(docs, leaf, received=manifest.digest_of(*kept, arrived))
     return proofs.select(
         "doc_id",
         "leaf",
@@ -132,3 +147,30 @@ def manifest_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without lines that at least three documents have."""
+    kept = lines.remove_shared_lines(_table(spark, tables_dir, "documents"), least_chars=20, least_docs=3)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, with their share of the variance."""
+    embeddings = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(embeddings, most=8)
+    if model is None:
+        return embeddings.where("false").selectExpr(
+            "vec_id", "0 AS component", "0L AS n", "0L AS deviation", "0D AS whitened", "0D AS explained", "0D AS identity_error"
+        )
+    rows = written(whitening.whiten(embeddings, model).drop("embedding"), "whitened")
+    shares = F.array(*[F.lit(share).cast("double") for share in model.explained])
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(rows, model)).alias("identity_error"),
+    )
