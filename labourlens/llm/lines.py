@@ -192,5 +192,7 @@ def remove_shared_lines(
             kept.append(text)
         return [pa.array(total, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.string())]
 
+    # One row for each document that loses a line: this side grows with the corpus and is never broadcast.
+    gone = gone.hint("merge")
     fields = [StructField("n_lines", LongType()), StructField("n_dropped", LongType()), StructField("text", StringType())]
     return add_columns(rows.join(gone, "doc_id", "left"), drop, StructType(fields)).drop("gone")
