@@ -205,6 +205,19 @@ def test_the_mart_waits_for_all_feeds_in_any_order(spark, order):
     assert not refresher.refresh()
 
 
+def test_a_half_written_batch_of_another_feed_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="labourlens-half-")
+    refresher = refresh.ImbalanceRefresher(spark, root)
+    benefits = raw_records(spark, [benefit("01", "2021-01", 400)], delivery_id=2, delivered_at=T2)
+    for folder in (refresher.index_path("census"), refresher.bronze_path("census")):
+        os.makedirs(f"{folder}/batch={0:020d}/_temporary/0")
+    refresher.process_batch("benefits", benefits, 0)
+    refresher.process_batch("offers", raw_records(spark, [offer("01", "2021-01", COLLECTED, DURABLE, 100)], delivery_id=5, delivered_at=T1), 0)
+    assert refresher.read() is None
+    refresher.process_batch("census", census_rows(spark, [("01", "Y25T54", "_T", "2021", 5000.0)], delivery_id=9, delivered_at=T1), 1)
+    assert rows(refresher.read(), "nb_alloc", "nb_offres", "population_active") == [(400, 100, 5000.0)]
+
+
 def test_one_bad_element_or_line_does_not_lose_its_file(spark):
     root = tempfile.mkdtemp(prefix="labourlens-bad-")
     # Deliberately damaged for the test: a key given twice, a cut-off array and a bad line.
