@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from labourlens.feeds import BENEFITS, CENSUS_TABLE, JOBSEEKERS, MONTHLY_FEEDS, OFFERS, RAW_TABLES
 from labourlens.functions.periods import snapshot_label
-from labourlens.plans import analytics, builds, profiles, quality, revisions
+from labourlens.plans import analytics, builds, history, profiles, publication, quality, revisions
 from labourlens.plans.models import MART_CLUSTER_KEYS, FeedModels
 from labourlens.plans.staging import preview_records, schema_drift, write_staging
 from labourlens.sinks import files
 from labourlens.sinks.tables import write_clustered, write_partitioned, write_table
+from labourlens.sinks.tableset import TableSet
 from labourlens.sources import api_pages as api_sources
 from labourlens.sources import landing
 from labourlens.sources.raw import ALL, read_table
@@ -253,6 +254,16 @@ def offers_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(merged, f"{new_run_dir(spark, 'offers_current')}/offers_current")
 
 
+def offers_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every figure that an offer cell has had and when it was valid.
+
+    ``root`` holds the stored history; deliveries that it lacks are merged into it.
+    """
+    tables = TableSet(spark, root or new_run_dir(spark, "offers_history"))
+    history.merge_deliveries(tables, read_table(spark, tables_dir, "offer_deliveries"))
+    return history.read_history(tables)
+
+
 # ---------------------------------------------------------------------------
 # Data checks.
 
@@ -364,6 +375,20 @@ def collect_census_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return observations
 
 
+def publish_collections(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Outcome and file of every collection run; ``root`` holds the current and archived files."""
+    tables = TableSet(spark, root or new_run_dir(spark, "collections"))
+    return publication.publish_collections(
+        tables, read_table(spark, tables_dir, "collection_runs"), read_table(spark, tables_dir, "service_answers")
+    )
+
+
+def refresh_from_services(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The imbalance mart from what the services answer; ``root`` holds all tables on the way to it."""
+    tables = TableSet(spark, root or new_run_dir(spark, "services"))
+    return publication.refresh(tables, read_table(spark, tables_dir, "collection_runs"), read_table(spark, tables_dir, "service_answers"))
+
+
 def api_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, failures, retries, refetches, records and completeness per collection run."""
     return api_sources.page_audit(read_table(spark, tables_dir, "api_pages"))

@@ -38,7 +38,9 @@ class TableSet:
 
     def read(self, table: str) -> DataFrame | None:
         """A table's rows, or None if nothing has written it yet."""
-        parts = self.parts().get(table)
+        return self.read_parts(self.parts().get(table, []))
+
+    def read_parts(self, parts: list[str]) -> DataFrame | None:
         return self.spark.read.parquet(*[f"{self.root}/{part}" for part in parts]) if parts else None
 
     def change(self) -> Change:
@@ -64,6 +66,10 @@ class Change:
         self.parts[table] = []
         return self.append_to(table)
 
+    def read(self, table: str) -> DataFrame | None:
+        """A table's rows as they will be after the change."""
+        return self.tables.read_parts(self.parts.get(table, []))
+
     def commit(self) -> None:
         """Make the changes visible, all at once."""
         spark, records = self.tables.spark, self.tables._records
