@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labourlens.feeds import BENEFITS, CENSUS_TABLE, JOBSEEKERS, MONTHLY_FEEDS, OFFERS, RAW_TABLES
 from labourlens.functions.periods import snapshot_label
-from labourlens.plans import analytics, builds, history, profiles, publication, quality, revisions
+from labourlens.plans import analytics, builds, history, indicators, profiles, publication, quality, revisions
 from labourlens.plans.models import MART_CLUSTER_KEYS, FeedModels
 from labourlens.plans.staging import preview_records, schema_drift, write_staging
 from labourlens.sinks import files
@@ -200,6 +200,35 @@ def jobseeker_category_consistency(spark: SparkSession, tables_dir: str) -> Data
     return analytics.jobseeker_category_consistency(by_category)
 
 
+def claimants_seasonally_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly claimants per département without the seasonal pattern."""
+    return indicators.claimants_seasonally_adjusted(FeedModels(spark, tables_dir).stg_benefits)
+
+
+def jobseekers_per_offer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered jobseekers per collected offer, nationally by month and age."""
+    models = FeedModels(spark, tables_dir)
+    return indicators.jobseekers_per_offer(analytics.jobseekers_by_category(models.stg_jobseekers), models.offer_density)
+
+
+def offers_shift_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly change in offers, split into national trend, mix of jobs and own performance."""
+    return indicators.offers_shift_share(FeedModels(spark, tables_dir).offer_density)
+
+
+def matching_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each département brings claimants back to work, given its claimants and offers."""
+    models = FeedModels(spark, tables_dir)
+    return indicators.matching_efficiency(models.stg_benefits, models.offer_density)
+
+
+def jobseekers_by_territory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobseekers per département, month and age, estimated from claimants, census and national counts."""
+    models = FeedModels(spark, tables_dir)
+    by_category = analytics.jobseekers_by_category(models.stg_jobseekers)
+    return indicators.jobseekers_by_territory(by_category, models.stg_benefits, models.stg_population)
+
+
 def population_age_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population by territory, year, standard age band and sex, with shares."""
     return analytics.population_age_pyramid(FeedModels(spark, tables_dir).stg_population)
