@@ -126,7 +126,8 @@ def matching_efficiency(stg_benefits: DataFrame, offer_density: DataFrame) -> Da
     product = lambda x, y: F.coalesce(F.sum(F.col(x) * F.col(y)), F.lit(0.0))
     aa, oo, ao, ar, of_r = away.agg(product("a", "a"), product("o", "o"), product("a", "o"), product("a", "r"), product("o", "r")).first()
     determinant = aa * oo - ao * ao
-    determined = determinant > 1e-10 * aa * oo
+    # Sums below this are rounding errors: the logarithms of two different counts lie further apart.
+    determined = min(aa, oo) > 1e-20 and determinant > 1e-10 * aa * oo
     b, c = ((ar * oo - of_r * ao) / determinant, (of_r * aa - ar * ao) / determinant) if determined else (0.0, 0.0)
     constant = F.avg("r") - b * F.avg("a") - c * F.avg("o")
     fitted = panel.where(F.lit(determined)).groupBy("code_departement").agg(F.count("*").alias("n_mois"), constant.alias("f"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labourlens.feeds import BENEFITS, CENSUS_TABLE, JOBSEEKERS, MONTHLY_FEEDS, OFFERS, RAW_TABLES
 from labourlens.functions.periods import snapshot_label
-from labourlens.plans import analytics, builds, history, indicators, profiles, publication, quality, revisions
+from labourlens.plans import analytics, builds, forecast, history, indicators, profiles, publication, quality, revisions
 from labourlens.plans.models import MART_CLUSTER_KEYS, FeedModels
 from labourlens.plans.staging import preview_records, schema_drift, write_staging
 from labourlens.sinks import files
@@ -205,6 +205,11 @@ def claimants_seasonally_adjusted(spark: SparkSession, tables_dir: str) -> DataF
     return indicators.claimants_seasonally_adjusted(FeedModels(spark, tables_dir).stg_benefits)
 
 
+def claimants_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claimants of the next twelve months, and a forecast from a year earlier to judge it by."""
+    return forecast.claimants_forecast(FeedModels(spark, tables_dir).stg_benefits)
+
+
 def jobseekers_per_offer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered jobseekers per collected offer, nationally by month and age."""
     models = FeedModels(spark, tables_dir)
