@@ -45,9 +45,27 @@ def json_fields(raw: Column, names: Iterable[str], prefix: str = "") -> Column:
     return F.json_tuple(raw, *names).alias(*[prefix + n for n in names])
 
 
-def is_json_object(raw: Column) -> Column:
-    """True when the text is a JSON object (``json_object_keys`` is NULL otherwise)."""
-    return F.json_object_keys(raw).isNotNull()
+def is_json_object(raw: Column, has_fields: Column | None = None) -> Column:
+    """True when the whole text is one JSON object.
+
+    The parser stops where the object ends, so text that goes on after a brace is
+    read once more, as the only element of an array.  ``has_fields`` says that some
+    value was found in the text, which settles all texts with a single closing brace.
+    """
+    whole = F.json_object_keys(raw).isNotNull() & (F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1)
+    whole = F.coalesce(whole, F.lit(False))
+    return whole if has_fields is None else F.when(has_fields & raw.rlike(r"^[^}]*\}\s*\z"), F.lit(True)).otherwise(whole)
+
+
+def delivered_text(raw: Column, key: str, value: Column) -> Column:
+    """A key's text, with plain decimals for numbers that the parser wrote with an exponent (``1.04E7``).
+
+    Text that was delivered in quotes stays as it is, whatever it looks like.
+    """
+    written = (value < ":") & value.rlike(r"^-?[0-9]+\.[0-9]+E-?[0-9]+\z")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(raw), f"$.{key}", "variant"))
+    plain = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+    return F.when(written & (kind != "STRING"), F.coalesce(plain, value)).otherwise(value)
 
 
 def json_elements(text: Column, field: str | None = None) -> Column:

@@ -341,7 +341,7 @@ class FeedModels:
             store = f"{self.root.rstrip('/')}/{feed}"
             if which == LATEST:
                 return latest_snapshot(self.spark, store)
-            return self.spark.read.option("basePath", store).parquet(store).drop("snapshot")
+            return self.spark.read.option("basePath", store).parquet(store).drop("snapshot", "delivery")
         if which == LATEST:
             return latest_delivery_of_table(self.spark, self.root, table)
         return select_deliveries(read_table(self.spark, self.root, table), which)

@@ -28,8 +28,10 @@ from pyspark.sql import types as T
 from labourlens.feeds import CENSUS_FIELDS, DOUBLE, LONG, MONTH, STRING, FeedSpec
 from labourlens.functions.typing import (
     blank_to_null,
+    delivered_text,
     is_bad_month,
     is_bad_number,
+    is_json_object,
     json_fields,
     month_start,
     to_double,
@@ -61,7 +63,8 @@ def type_records(records: DataFrame, spec: FeedSpec, months_as_text: bool | str
             *[F.expr(f"try_variant_get(raw_data, '$.{c}', 'string')").alias(f"_t_{c}") for c in spec.columns],
             F.expr("try_variant_get(raw_data, '$', 'map<string, variant>') IS NOT NULL").alias("_is_object"),
         )
-        object_check = F.col("_is_object")
+        text = {c: F.col(f"`_t_{c}`") for c in spec.columns}
+        is_object = F.col("_is_object")
     else:
         parsed = records.select(
             "record_id",
@@ -70,13 +73,10 @@ def type_records(records: DataFrame, spec: FeedSpec, months_as_text: bool | str
             "raw_data",
             json_fields(F.col("raw_data"), spec.columns, prefix="_t_"),
         )
-        object_check = F.json_object_keys("raw_data").isNotNull()
-    text = {c: F.col(f"`_t_{c}`") for c in spec.columns}
-    # Non-objects give only NULL values, so the object check runs only for
-    # records with no declared key set.  The parser stops at the object's end;
-    # text after it shows in the last character.
-    any_field = _any([v.isNotNull() for v in text.values()])
-    is_object = F.when(any_field, F.col("raw_data").rlike(r"\}\s*\z")).otherwise(object_check)
+        found = {c: F.col(f"`_t_{c}`") for c in spec.columns}
+        is_object = is_json_object(F.col("raw_data"), has_fields=_any([v.isNotNull() for v in found.values()]))
+        texts = {name for name, kind in spec.fields if kind == STRING}
+        text = {c: delivered_text(F.col("raw_data"), c, v) if c in texts else v for c, v in found.items()}
 
     month_text = text[spec.month_key]
     bad_number = _any([is_bad_number(text[c]) for c in spec.number_columns])

@@ -1,8 +1,8 @@
 """File sinks: versioned snapshots, NDJSON exports and JSON-array deliveries.
 
 Snapshots
-    Each delivery is stored under ``snapshot=<yyyyMMdd_HHmmss>`` in a feed's
-    folder.  Writes use dynamic partition overwrite, so writing a snapshot
+    Each delivery is stored under ``snapshot=<yyyyMMdd_HHmmss>/delivery=<id>`` in a
+    feed's folder.  Writes use dynamic partition overwrite, so writing a snapshot
     replaces only that snapshot, and Spark's commit protocol moves the files
     into place at job commit: a snapshot becomes visible only when complete.
     The current snapshot is the latest delivery; every other one is the
@@ -23,18 +23,18 @@ from pyspark.sql import types as T
 
 from labourlens.functions.periods import snapshot_label
 
-SNAPSHOT = "snapshot"
+SNAPSHOT, DELIVERY = "snapshot", "delivery"
 
 
 def write_snapshots(records: DataFrame, store_path: str) -> None:
     """Store deliveries partitioned by snapshot label, replacing only the snapshots written."""
     # Each input task writes its own files into the snapshot folders it holds
     # rows for: a delivery is never funnelled through a single task.
-    labelled = records.withColumn(SNAPSHOT, snapshot_label(F.col("delivered_at")))
+    labelled = records.withColumn(SNAPSHOT, snapshot_label(F.col("delivered_at"))).withColumn(DELIVERY, F.col("delivery_id"))
     (
         labelled.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT)
+        .partitionBy(SNAPSHOT, DELIVERY)
         .parquet(store_path)
     )
 

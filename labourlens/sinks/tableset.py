@@ -54,10 +54,10 @@ class Change:
         self.tables = tables
         self.parts = tables.parts()
 
-    def append_to(self, table: str) -> str:
-        """A new folder whose rows are added to ``table``."""
+    def append_to(self, table: str, label: str = "part") -> str:
+        """A new folder, named after ``label``, whose rows are added to ``table``."""
         listed = self.parts.setdefault(table, [])
-        part = f"{table}/{len(listed):08d}_{uuid.uuid4().hex}"
+        part = f"{table}/{label}_{uuid.uuid4().hex}"
         listed.append(part)
         return f"{self.tables.root}/{part}"
 
@@ -66,6 +66,10 @@ class Change:
         self.parts[table] = []
         return self.append_to(table)
 
+    def holds(self, table: str, label: str) -> bool:
+        """Whether a folder with this label is part of ``table``."""
+        return any(part.startswith(f"{table}/{label}_") for part in self.parts.get(table, []))
+
     def read(self, table: str) -> DataFrame | None:
         """A table's rows as they will be after the change."""
         return self.tables.read_parts(self.parts.get(table, []))

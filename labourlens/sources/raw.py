@@ -85,4 +85,4 @@ def latest_snapshot(spark: SparkSession, store_path: str) -> DataFrame:
     if not labels:
         raise ValueError(f"no snapshot under {store_path}")
     newest = spark.read.option("basePath", store_path).parquet(f"{store_path.rstrip('/')}/snapshot={labels[-1]}")
-    return latest_delivery(newest).drop("snapshot")
+    return latest_delivery(newest).drop("snapshot", "delivery")

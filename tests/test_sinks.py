@@ -47,6 +47,13 @@ def test_snapshot_rewrite_replaces_only_its_snapshot(spark):
     assert catalog == [(1, "20240101_100000", False, 1), (2, "20240201_100000", True, 2)]
 
 
+def test_deliveries_of_the_same_second_are_kept_apart(spark):
+    store, at = f"{_scratch()}/store", dt.datetime(2024, 1, 1, 10)
+    for delivery, count in ((1, 2), (2, 3), (1, 4)):
+        files.write_snapshots(spark.createDataFrame([(delivery, at, 0)] * count, "delivery_id bigint, delivered_at timestamp, v int"), store)
+    assert rows(files.read_snapshot_catalog(spark, store, "f"), "delivery_id", "is_current", "n_records") == [(1, False, 4), (2, True, 3)]
+
+
 def test_json_arrays_are_bounded_and_read_back(spark):
     records = spark.createDataFrame([("a", json.dumps({"i": i, "s": "é"}, ensure_ascii=False)) for i in range(25)], "feed string, record string")
     out = f"{_scratch()}/arrays"

@@ -6,7 +6,7 @@ import datetime as dt
 
 from builders import raw_records, rows
 from labourlens.feeds import BENEFITS, JOBSEEKERS, OFFERS
-from labourlens.plans.staging import preview_records, quarantine_records, schema_drift, stage_feed
+from labourlens.plans.staging import preview_records, quarantine_records, schema_drift, stage_feed, type_records
 
 
 def _jobseeker(**values):
@@ -157,3 +157,17 @@ def test_a_replaced_table_gives_its_new_delivery(spark, tmp_path):
         records = raw_records(spark, [_jobseeker()] * delivery, delivery_id=delivery, delivered_at=datetime.datetime(2024, 1, 1))
         records.toPandas().to_parquet(tmp_path / "records.parquet", coerce_timestamps="us")
         assert latest_delivery_of_table(spark, str(tmp_path), "records").count() == delivery
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # Deliberately damaged for the test: text that goes on after the object's end.
+    good = ['{"date": "2021-01", "region": "a}b"}', '{"date": "2021-01", "geo": {"x": [1]}} \n', "{}"]
+    bad = ['{"date": "2021-01"} junk}', '{"date": "2021-01"}{"date": "2021-02"}', '{"date": "2021-01"}, {}', "{} {}", '[{"date": "2021-01"}]', "5"]
+    typed = type_records(raw_records(spark, good + bad), OFFERS)
+    assert rows(typed, "record_id", "reason") == [(i + 1, None if i < len(good) else "bad_json") for i in range(len(good + bad))]
+
+
+def test_numbers_in_text_columns_are_plain_decimals(spark):
+    values = ["12345678.0", "0.00001", "1.5", "7", '"1.2E7"', "-123456789.25", '"1.0E-5 m"', "100000000.0"]
+    typed = type_records(raw_records(spark, ['{"date": "2021-01", "region": %s}' % v for v in values]), OFFERS)
+    assert [r[1] for r in rows(typed, "record_id", "region")] == [v.strip('"') for v in values]
