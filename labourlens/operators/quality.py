@@ -64,18 +64,20 @@ def check_coverage(df: DataFrame, key: str, minimum: int) -> DataFrame:
     return counted.where(F.col("_n") < F.lit(minimum)).select(F.lit(1).cast("int").alias("erreur"))
 
 
-def check_month_gaps(
-    df: DataFrame, key: str, month: str, order: Sequence[tuple[str, str]]
-) -> DataFrame:
+def with_month_gaps(df: DataFrame, key: str, month: str, order: Sequence[tuple[str, str]]) -> DataFrame:
+    """``df`` with the month of the key's previous row, ``mois_precedent``, and the months between, ``ecart_mois``."""
+    window = Window.partitionBy(key).orderBy(*[order_column(c, d) for c, d in order])
+    with_previous = df.withColumn("mois_precedent", F.lag(month).over(window))
+    return with_previous.withColumn("ecart_mois", month_difference(F.col("mois_precedent"), F.col(month)))
+
+
+def check_month_gaps(df: DataFrame, key: str, month: str, order: Sequence[tuple[str, str]]) -> DataFrame:
     """Rows that follow their key's previous row after a gap of more than one month.
 
     ``order`` is the series order (month first).  NULL months never fire, and
     months missing before the first or after the last row are not seen.
     """
-    window = Window.partitionBy(key).orderBy(*[order_column(c, d) for c, d in order])
-    with_previous = df.withColumn("mois_precedent", F.lag(month).over(window))
-    gap = month_difference(F.col("mois_precedent"), F.col(month))
-    return with_previous.where(gap > 1).select(key, month, "mois_precedent")
+    return with_month_gaps(df, key, month, order).where("ecart_mois > 1").select(key, month, "mois_precedent")
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:

@@ -80,6 +80,7 @@ def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
-def value_frequencies(df: DataFrame, column: str) -> DataFrame:
-    """Row count per value of a column, NULL being a value of its own."""
-    return df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_records"))
+def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, value, n_records`` of each column, from one pass; NULL is a value of its own."""
+    named = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    return df.select(F.inline(F.array(*named))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_records"))

@@ -308,6 +308,12 @@ def _check_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: getattr(models, name) for name in quality.CHECKED_TABLES}
 
 
+def _coded_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    # Each is read in a single pass, so nothing is stored in between.
+    models = FeedModels(spark, tables_dir)
+    return {name: getattr(models, name) for name in ("stg_offers", "stg_jobseekers", "stg_population")}
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of every required column."""
     return quality.null_counts(_check_tables(spark, tables_dir))
@@ -315,12 +321,13 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated key values of the dimensions and the snapshot."""
-    return quality.repeated_keys(_check_tables(spark, tables_dir))
+    models = FeedModels.staged(spark, tables_dir, new_run_dir(spark, "checked_staging"), specs=(BENEFITS, OFFERS))
+    return quality.repeated_keys({name: getattr(models, name) for name in quality.UNIQUE_COLUMNS})
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values outside the declared code lists."""
-    return quality.unaccepted_values(_check_tables(spark, tables_dir))
+    return quality.unaccepted_values(_coded_tables(spark, tables_dir))
 
 
 def check_rate_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,7 +358,7 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count per value of each coded column."""
-    return quality.value_frequencies(_check_tables(spark, tables_dir))
+    return quality.value_frequencies(_coded_tables(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ Design notes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +39,13 @@ from labourlens.feeds import (
     CENSUS_TABLE,
     CONTRACT_TOTAL,
     JOBSEEKERS,
+    MONTHLY_FEEDS,
     OFFERS,
     OFFERS_COLLECTED,
     OTHER_AGE_RANK,
     RAW_TABLES,
     WORKING_AGE_BANDS,
+    FeedSpec,
 )
 from labourlens.functions.numeric import percent_change, round_half_up, safe_ratio
 from labourlens.functions.periods import month_floor
@@ -317,8 +320,10 @@ class FeedModels:
         self.snapshot_store = _holds_snapshot_stores(spark, root) if snapshot_store is None else snapshot_store
 
     @classmethod
-    def staged(cls, spark: SparkSession, root: str, out_dir: str, deliveries: str = LATEST) -> "FeedModels":
-        """Models over the JSON feeds' staging tables written once to ``out_dir``.
+    def staged(
+        cls, spark: SparkSession, root: str, out_dir: str, deliveries: str = LATEST, specs: Sequence[FeedSpec] = MONTHLY_FEEDS
+    ) -> "FeedModels":
+        """Models over the staging tables of the JSON feeds ``specs``, written once to ``out_dir``.
 
         Several models read the same staging table; writing staging first
         parses every JSON record once, and the models scan Parquet.  The
@@ -328,7 +333,8 @@ class FeedModels:
 
         lazy = cls(spark, root, deliveries)
         overrides = {}
-        for name, spec in (("stg_benefits", BENEFITS), ("stg_offers", OFFERS), ("stg_jobseekers", JOBSEEKERS)):
+        for spec in specs:
+            name = f"stg_{spec.name}"
             overrides[name], _ = write_staging(
                 lazy.raw(spec.table), spec, f"{out_dir}/{name}", f"{out_dir}/quarantine_{spec.name}"
             )

@@ -3,15 +3,16 @@
 The checks are bound to the tables by name.  ``table_checks`` runs every
 check declared for one table and returns one report row per check instance
 (``table_name, check_name, column_name, n_violations, passed``); the quality
-report is the union over all tables.  Each check is one aggregation, so the
-report never moves the checked rows themselves.
+report is the union over all tables.  A table's checks share one or two
+aggregations, so the report never moves the checked rows themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourlens.feeds import ACCEPTED_VALUES
@@ -122,13 +123,25 @@ def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _is_unaccepted(table: str) -> Column:
+    """True for a value frequency of ``table`` that its column's code list lacks; NULL passes."""
+    lists = {column: values for name, column, values in ACCEPTED_VALUES if name == table}
+    allowed = reduce(lambda found, c: found.when(F.col("column_name") == c, F.col("value").isin(*lists[c])), lists, F.when(F.lit(False), True))
+    return F.col("value").isNotNull() & ~F.coalesce(allowed, F.lit(True))
+
+
+def _per_table(pairs: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
+    columns: dict[str, list[str]] = {}
+    for table, column in pairs:
+        columns.setdefault(table, []).append(column)
+    return columns
+
+
 def unaccepted_values(tables: dict[str, DataFrame]) -> DataFrame:
     """Values outside the declared code lists: ``table_name, column_name, value, n_records``."""
     parts = [
-        q.check_accepted_values(tables[name], column, values).select(
-            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "value", "n_records"
-        )
-        for name, column, values in ACCEPTED_VALUES
+        frequencies(tables[name], columns).where(_is_unaccepted(name)).select(F.lit(name).alias("table_name"), "column_name", "value", "n_records")
+        for name, columns in _per_table((table, column) for table, column, _ in ACCEPTED_VALUES).items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -136,56 +149,52 @@ def unaccepted_values(tables: dict[str, DataFrame]) -> DataFrame:
 def value_frequencies(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count per value of each coded column, NULL included."""
     parts = [
-        frequencies(tables[name], column).select(
-            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "value", "n_records"
-        )
-        for name, column in PROFILED_COLUMNS
+        frequencies(tables[name], columns).select(F.lit(name).alias("table_name"), "column_name", "value", "n_records")
+        for name, columns in _per_table(PROFILED_COLUMNS).items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _report_row(table: str, check: str, column: str | None, violations: DataFrame) -> DataFrame:
-    counted = violations.agg(F.count(F.lit(1)).alias("n_violations"))
-    return counted.select(
-        F.lit(table).alias("table_name"),
-        F.lit(check).alias("check_name"),
-        F.lit(column).cast("string").alias("column_name"),
-        F.col("n_violations").cast("bigint"),
-        (F.col("n_violations") == 0).alias("passed"),
+def _report_rows(table: str, counted: DataFrame, counts: dict[tuple[str, str | None], Column]) -> DataFrame:
+    """Report rows from one aggregation of ``counted`` with a violation count for each (check, column)."""
+    totals = counted.agg(*[count.cast("bigint").alias(f"c{k}") for k, count in enumerate(counts.values())])
+    rows = [
+        F.struct(F.lit(check).alias("check_name"), F.lit(column).cast("string").alias("column_name"), F.col(f"c{k}").alias("n_violations"))
+        for k, (check, column) in enumerate(counts)
+    ]
+    return totals.select(F.inline(F.array(*rows))).select(
+        F.lit(table).alias("table_name"), "check_name", "column_name", "n_violations", (F.col("n_violations") == 0).alias("passed")
     )
 
 
 def table_checks(name: str, df: DataFrame) -> DataFrame | None:
-    """Report rows of every check declared for table ``name`` (None if it has none)."""
-    parts: list[DataFrame] = []
-    if name in REQUIRED_COLUMNS:
-        columns = REQUIRED_COLUMNS[name]
-        counts = df.agg(*[q.null_count(c).alias(c) for c in columns])
-        parts.append(
-            counts.unpivot([], columns, "column_name", "n_violations").select(
-                F.lit(name).alias("table_name"),
-                F.lit("check_not_null").alias("check_name"),
-                "column_name",
-                F.col("n_violations").cast("bigint"),
-                (F.col("n_violations") == 0).alias("passed"),
-            )
-        )
-    for column in UNIQUE_COLUMNS.get(name, []):
-        parts.append(_report_row(name, "check_unique", column, q.check_unique(df, column)))
-    for table, column, values in ACCEPTED_VALUES:
-        if table == name:
-            parts.append(_report_row(name, "check_accepted_values", column, q.check_accepted_values(df, column, values)))
+    """Report rows of every check declared for table ``name`` (None if it has none).
+
+    All checks that look at single rows share one pass over the table, and those that
+    compare values share another.
+    """
+    counts: dict[tuple[str, str | None], Column] = {("check_not_null", c): q.null_count(c) for c in REQUIRED_COLUMNS.get(name, [])}
     if name == "claimant_rate":
-        parts.append(_report_row(name, "check_rate_range", "taux_chomage_indemnise", rate_range_violations(df)))
+        rate = F.col("taux_chomage_indemnise")
+        counts["check_rate_range", "taux_chomage_indemnise"] = F.count_if((rate < RATE_LOW) | (rate > RATE_HIGH))
     if name == "imbalance_score":
-        parts.append(_report_row(name, "check_non_negative", "score_desequilibre", negative_scores(df)))
+        counts["check_non_negative", "score_desequilibre"] = F.count_if(F.col("score_desequilibre") < 0)
     if name == "territory_snapshot":
-        parts.append(_report_row(name, "check_coverage", None, coverage_error(df)))
+        counts["check_coverage", None] = (F.count_distinct("code_departement") < MIN_TERRITORIES).cast("int")
     if name == "monthly_evolution":
-        parts.append(_report_row(name, "check_month_gaps", None, month_gaps(df)))
-    if not parts:
-        return None
-    return reduce(DataFrame.unionByName, parts)
+        df = q.with_month_gaps(df, "code_departement", "annee_mois", EVOLUTION_ORDER)
+        counts["check_month_gaps", None] = F.count_if(F.col("ecart_mois") > 1)
+    parts = [_report_rows(name, df, counts)] if counts else []
+
+    unique = UNIQUE_COLUMNS.get(name, [])
+    listed = [column for table, column, _ in ACCEPTED_VALUES if table == name]
+    if unique or listed:
+        of = lambda column: F.col("column_name") == column
+        repeated = F.col("value").isNotNull() & (F.col("n_records") > 1)
+        values = {("check_unique", c): F.count_if(of(c) & repeated) for c in unique}
+        values |= {("check_accepted_values", c): F.count_if(of(c) & _is_unaccepted(name)) for c in listed}
+        parts.append(_report_rows(name, frequencies(df, list(dict.fromkeys(unique + listed))), values))
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:

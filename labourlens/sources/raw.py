@@ -46,9 +46,26 @@ def latest_delivery(records: DataFrame) -> DataFrame:
     return records.where(F.col("delivery_id") == F.lit(delivery))
 
 
+#: Latest delivery of each stored table, with the files that it was found in.
+_found: dict[str, tuple[str, int | None]] = {}
+
+
+def _files(table: DataFrame) -> str:
+    """Path, size and modification time of every file of a table that was just read."""
+    return table._jdf.queryExecution().analyzed().relation().location().allFiles().mkString()
+
+
 def latest_delivery_of_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The latest delivery of a stored raw table as it is now."""
-    return latest_delivery(read_table(spark, root, name))
+    """The latest delivery of a stored raw table as it is now.
+
+    Its id is looked up again only if a file has come, gone or changed.
+    """
+    records, path = read_table(spark, root, name), table_path(root, name)
+    files = _files(records)
+    if _found.get(path, ("",))[0] != files:
+        _found[path] = (files, latest_delivery_id(records))
+    delivery = _found[path][1]
+    return records.where(F.lit(False) if delivery is None else F.col("delivery_id") == F.lit(delivery))
 
 
 def select_deliveries(records: DataFrame, which: str = LATEST) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from labourlens.plans import analytics
+from builders import raw_records
+from labourlens.feeds import OFFERS
+from labourlens.plans import analytics, quality
 from labourlens.plans.models import FeedModels
+from labourlens.sources.raw import latest_delivery_of_table, read_table
 
 # Cartesian products, Python evaluation, and single-partition exchanges (an
 # unpartitioned window or a global sort would gather every row in one task).
@@ -76,3 +81,21 @@ def test_analysis_windows_are_partitioned(models, build):
 def test_census_aggregation_combines_map_side(models):
     text = plan_text(analytics.census_geo_levels(models.stg_population))
     assert "partial_count" in text or "partial_" in text
+
+
+def test_checks_of_a_table_share_their_scans(spark, sf001):
+    offers = read_table(spark, sf001, OFFERS.table).selectExpr(
+        "file_path AS type_d_emploi", "file_path AS type_d_offre_d_emploi", "delivery_id AS code_departement", "delivery_id AS date",
+        "delivery_id AS departement", "delivery_id AS nombre_d_offres_d_emploi", "file_path AS qualification",
+    )
+    scans = lambda frame: frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("FileScan")
+    assert scans(quality.table_checks("stg_offers", offers)) == 2
+    assert scans(quality.frequencies(offers, ["type_d_emploi", "type_d_offre_d_emploi", "qualification"])) == 1
+
+
+def test_the_latest_delivery_is_looked_up_again_when_a_file_changes(spark, tmp_path):
+    path = f"{tmp_path}/offer_records.parquet"
+    latest = lambda: latest_delivery_of_table(spark, str(tmp_path), "offer_records").select("delivery_id").distinct().collect()
+    for delivery in (1, 2, 3):
+        raw_records(spark, [{"a": 1}], delivery, dt.datetime(2024, delivery, 1)).write.mode("append" if delivery < 3 else "overwrite").parquet(path)
+        assert [r[0] for r in latest()] == [delivery] == [r[0] for r in latest()]
