@@ -104,13 +104,12 @@ def _unescape(layer: Layer, escapes: re.Pattern[str], decode) -> Layer | None:
     return Layer("".join(text), starts, ends)
 
 
-def _as_text(data: bytes) -> str | None:
-    """Readable UTF-8 text, or None."""
+def _as_text(data: bytes) -> tuple[str, str]:
+    """The bytes as UTF-8 or, if they aren't, with one character for each byte; and the encoding."""
     try:
-        text = data.decode()
+        return data.decode(), "utf-8"
     except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c.isspace() for c in text) else None
+        return data.decode("latin-1"), "latin-1"
 
 
 def _percent(run: str) -> str:
@@ -169,21 +168,21 @@ def _base64_parts(text: str) -> Iterator[list[tuple[int, int]]]:
 
 
 def _unpack(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
-    """Text in base64, each character mapped to its lines, or in gzip or zlib below base64, mapped to all of them."""
+    """What is in base64, readable or not: each character mapped to its lines, or in gzip or zlib below base64, mapped to all of them."""
     bare = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(bare + "=" * (-len(bare) % 4), validate=True)
     except (binascii.Error, ValueError):
         return None
     plain = _decompress(data)
-    text = _as_text(plain)
+    text, encoding = _as_text(plain)
     if not text:
         return None
     starts, ends = [layer.starts[a] for a, _ in lines], [layer.ends[b - 1] for _, b in lines]
     if len(lines) == 1 or plain is not data:
         return Layer(text, [starts[0]] * len(text), [ends[-1]] * len(text))
     breaks = list(accumulate(b - a for a, b in lines[:-1]))
-    after = list(accumulate(len(c.encode()) for c in text))  # bytes up to the end of each character
+    after = list(accumulate(len(c.encode(encoding)) for c in text))  # bytes up to the end of each character
     return Layer(
         text,
         [starts[bisect_right(breaks, byte * 4 // 3)] for byte in [0, *after[:-1]]],

@@ -24,15 +24,18 @@ from labourlens.llm.batches import add_columns
 #: English contractions, runs of letters, single digits, and runs of other signs.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 _WORD_END = "</w>"
-_SHIFT = 8
 
 
 @dataclass(frozen=True)
 class Automaton:
-    """``moves[node, byte]``: next node × 256 + completed pieces; ``ends[node, byte]``: pieces if the word ends with this byte."""
+    """``moves[node, byte]``: next node, shifted by ``bits``, plus completed pieces; ``ends[node, byte]``: pieces if the word ends here.
+
+    A move completes at most as many pieces as the longest one has bytes.
+    """
 
     moves: np.ndarray
     ends: np.ndarray
+    bits: int
 
 
 def read_pieces(path: str) -> tuple[list[bytes], list[bytes]]:
@@ -73,10 +76,11 @@ def build(pieces: list[bytes], endings: list[bytes]) -> Automaton:
     closing: dict[int, list[int]] = {}
     for piece in endings:
         closing.setdefault(reach(piece[:-1]), []).append(piece[-1])
-    moves = np.zeros((len(children), 256), dtype=np.int32)
-    ends = np.ones((len(children), 256), dtype=np.uint8)
-    own = np.array([children[0][b] for b in range(256)], dtype=np.int32)
-    moves[0] = own << _SHIFT
+    longest = max(map(len, [b"", *pieces, *endings])) + 1
+    bits = longest.bit_length()
+    moves = np.zeros((len(children), 256), dtype=np.min_scalar_type(-(len(children) << bits)))
+    ends = np.ones((len(children), 256), dtype=np.min_scalar_type(longest))
+    moves[0] = np.array([children[0][b] << bits for b in range(256)])
     level = [(child, 0, byte) for byte, child in children[0].items()]
     while level:
         below = []
@@ -85,7 +89,7 @@ def build(pieces: list[bytes], endings: list[bytes]) -> Automaton:
                 link, done = 0, 1
             else:  # as its parent, which lacks an edge for this byte in every shorter match
                 move = int(fallback[parent][byte])
-                link, done = move >> _SHIFT, move & 255
+                link, done = move >> bits, move & (1 << bits) - 1
             moves[node] = moves[link] + done
             ends[node] = ends[link] + done
             ends[node, closing.get(node, [])] = 1
@@ -94,9 +98,9 @@ def build(pieces: list[bytes], endings: list[bytes]) -> Automaton:
         fallback = {node: moves[node].copy() for node, _, _ in level if children[node]}
         for node, _, _ in level:
             for b, child in children[node].items():
-                moves[node, b] = child << _SHIFT
+                moves[node, b] = child << bits
         level = below
-    return Automaton(moves, ends)
+    return Automaton(moves, ends, bits)
 
 
 def count_pieces(words: list[bytes], automaton: Automaton) -> np.ndarray:
@@ -110,8 +114,8 @@ def count_pieces(words: list[bytes], automaton: Automaton) -> np.ndarray:
     for step in range(int(sizes.max(initial=0)) - 1):
         live = int(np.searchsorted(falling, -step - 1))  # words that go on after this byte
         move = automaton.moves[node[:live], data[begins[:live] + step]]
-        count[:live] += move & 255
-        node[:live] = move >> _SHIFT
+        count[:live] += move & (1 << automaton.bits) - 1
+        node[:live] = move >> automaton.bits
     some = int(np.searchsorted(falling, 0))  # words that aren't empty
     count[:some] += automaton.ends[node[:some], data[begins[:some] - falling[:some] - 1]]
     result = np.empty(len(words), dtype=np.int64)

@@ -230,6 +230,19 @@ def test_secrets_are_found_beside_undecodable_escapes_over_lines_and_below_two_c
     assert "\n".join(lines[:2]) in found("\n".join(lines))
 
 
+def test_secrets_beside_unprintable_bytes_are_found():
+    # The credential is made up for the test.
+    for data in (bytes(range(1, 32)) + b"password=hunter2abc", b"\xff\xfe password=hunter2abc \x00", gzip.compress(b"\x00\xff\ntoken: not-a-real-one")):
+        packed = base64.b64encode(data).decode()
+        assert [s[:2] for s in secrets.find_spans(f"x {packed} y")[1]] == [(2, 2 + len(packed))]
+
+
+def test_words_of_many_pieces_beside_a_very_long_piece():
+    pieces = [b"a" * 401]
+    automaton = token_counts.build(pieces, pieces)
+    assert token_counts.count_pieces([b"a" * 300 + b"b", b"a" * 401, b"a" * 802 + b"b"], automaton).tolist() == [301, 1, 3]
+
+
 def test_rates_meet_the_targets(spark, empty):
     rng = random.Random(2)
     word = {"good": "plain", "bad": "nasty"}
