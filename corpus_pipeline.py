@@ -1,7 +1,8 @@
 """Prepare the documents table for training: filter, deduplicate, decontaminate, redact and mix.
 
 ``run`` applies the stages in order; each works on all documents that the one
-before it kept, read back from the shared folder.
+before it kept, read back from the shared folder.  An empty table gives an empty
+result.  Columns other than text, language and length stay as they are.
 """
 
 from __future__ import annotations
@@ -12,19 +13,29 @@ from pyspark.sql import functions as F
 from labourlens.llm import decontaminate, language, mixing, secrets, simhash
 from labourlens.llm.batches import written
 from labourlens.llm.queries import TARGET_SHARES, quality_domains
+from labourlens.operators.relational import ASC_NULLS_LAST, first_per_key
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language: null texts and those without letters."""
-    marked = language.identify(docs, language.train(docs))
-    return marked.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    """Drop documents without any language, and name the language of those that have no label.
+
+    Null texts and texts without letters have no language.
+    """
+    marked = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    return marked.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of several documents with that id, the one with the smallest text stays (null
+    last).  Documents without an id belong to no group and stay.
+    """
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, radius=3)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    order = [(column, ASC_NULLS_LAST) for column in ("text", *[c for c in docs.columns if c not in ("doc_id", "text")])]
+    kept = first_per_key(docs.join(first, "doc_id"), ["doc_id"], order)
+    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

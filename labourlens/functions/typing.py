@@ -52,7 +52,7 @@ def is_json_object(raw: Column, has_fields: Column | None = None) -> Column:
     read once more, as the only element of an array.  ``has_fields`` says that some
     value was found in the text, which settles all texts with a single closing brace.
     """
-    whole = F.json_object_keys(raw).isNotNull() & (F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1)
+    whole = raw.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1)
     whole = F.coalesce(whole, F.lit(False))
     return whole if has_fields is None else F.when(has_fields & raw.rlike(r"^[^}]*\}\s*\z"), F.lit(True)).otherwise(whole)
 
