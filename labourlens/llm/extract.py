@@ -11,6 +11,7 @@ that by name or role hold something else, such as menus and forms.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from xxhash import xxh64_hexdigest
 
 from labourlens.llm.batches import add_columns, written
 
@@ -38,6 +40,10 @@ _OTHER_NAMES = frozenset(
     "aside footer header masthead cookie cookies consent gdpr notice newsletter subscribe signup popup modal overlay comment comments reply "
     "replies disqus share sharing social related recommended widget pagination pager toolbar login search".split()
 )
+#: Of these, the parts that readers write, which can hold articles of their own.
+_READERS_NAMES = frozenset("comment comments reply replies disqus".split())
+_DEEPEST = 1_000_000
+_MAIN = frozenset("html body main article".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: An element's start closes these open ones, up to the nearest of the second set.
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"})}
@@ -54,6 +60,8 @@ class Element:
     tag: str
     label: str
     other: bool = False
+    #: Left out only for its class or id, which can also say what else a part with the article in it holds.
+    by_name: bool = False
     parts: list[Element | str] = field(default_factory=list)
 
 
@@ -82,9 +90,9 @@ class _Builder(HTMLParser):
         named = {k: v or "" for k, v in attrs}
         names = {w.lower() for k in ("class", "id") for w in _NAME_WORD.findall(named.get(k, ""))}
         other = tag in _OTHER_ELEMENTS or "hidden" in named or named.get("aria-hidden") == "true"
-        if tag not in ("html", "body", "main", "article"):
-            other = other or bool(names & _OTHER_NAMES) or named.get("role") in _OTHER_ROLES
-        element = Element(tag, f"{tag}.{named.get('class', '')}", other)
+        other = other or tag not in _MAIN and named.get("role") in _OTHER_ROLES
+        by_name = not other and tag not in _MAIN and bool(names & _OTHER_NAMES)
+        element = Element(tag, f"{tag}.{named.get('class', '')}", other or by_name, by_name and not names & _READERS_NAMES)
         self.open[-1].parts.append(element)
         if tag not in _VOID:
             self.open.append(element)
@@ -103,6 +111,8 @@ class _Builder(HTMLParser):
 
 
 def parse(html: str | None) -> Element:
+    """The tree of a page, as deep as the page nests its elements."""
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), _DEEPEST))
     builder = _Builder()
     builder.feed(html or "")
     builder.close()
@@ -140,12 +150,19 @@ def _own_text(element: Element) -> str:
     return " ".join(" ".join(p for p in element.parts if isinstance(p, str)).split())
 
 
-def _places(element: Element, path: str = "") -> Iterator[tuple[Element, str]]:
-    """Elements with the labels above them."""
-    here = f"{path}/{element.label}"
-    yield element, here
-    for child in _children(element):
-        yield from _places(child, here)
+def _below(path: str, element: Element) -> str:
+    """Name of an element's place: a hash of the labels from the root to it, equally long at any depth."""
+    return xxh64_hexdigest(f"{path}/{element.label}".encode("utf-8", "surrogatepass"))
+
+
+def _places(element: Element) -> Iterator[tuple[Element, str]]:
+    """Elements with their places."""
+    left = [(element, "")]
+    while left:
+        element, path = left.pop()
+        here = _below(path, element)
+        yield element, here
+        left += [(child, here) for child in _children(element)]
 
 
 def template_texts(pages: list[str], least: int = 3) -> list[str]:
@@ -169,7 +186,8 @@ def article_text(html: str | None, template: frozenset[str] = frozenset()) -> st
     If the page marks its article or main part, only text in it counts.
     """
     root = parse(html)
-    marked = _marked(root, "article") or _marked(root, "main") or [(root, "")]
+    wanted = (_marked(root, tag, enter) for enter in (False, True) for tag in ("article", "main"))
+    marked = next((found for found in wanted if found), [(root, "")])
     texts: list[str] = []
     for element, path in marked:
         _collect(element, path, template, texts)
@@ -177,19 +195,24 @@ def article_text(html: str | None, template: frozenset[str] = frozenset()) -> st
     return " ".join("".join(texts).split())
 
 
-def _marked(element: Element, tag: str, path: str = "") -> list[tuple[Element, str]]:
-    """Outermost elements of ``tag`` with the path above them, outside parts that aren't the article."""
-    found = []
-    for child in _children(element):
-        if child.tag == tag:
-            found.append((child, f"{path}/{element.label}"))
-        elif not child.other:
-            found += _marked(child, tag, f"{path}/{element.label}")
+def _marked(root: Element, tag: str, enter: bool) -> list[tuple[Element, str]]:
+    """Outermost elements of ``tag`` in page order, with the place above them, outside parts that aren't the article.
+
+    With ``enter``, parts that are left out only for their name are searched too.
+    """
+    found, left = [], [(root, "")]
+    while left:
+        element, path = left.pop()
+        if element.tag == tag:
+            found.append((element, path))
+        elif not element.other or enter and element.by_name:
+            here = _below(path, element)
+            left += [(child, here) for child in reversed(_children(element))]
     return found
 
 
 def _collect(element: Element, path: str, template: frozenset[str], texts: list[str]) -> None:
-    here = f"{path}/{element.label}"
+    here = _below(path, element) if template else path
     constant = bool(template) and f"{here}\n{_own_text(element)}" in template
     for part in element.parts:
         if isinstance(part, str):

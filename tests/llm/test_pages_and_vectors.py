@@ -31,6 +31,18 @@ def test_marked_article_without_its_other_parts():
     assert extract.article_text(html) == "A b c"
 
 
+def test_article_inside_a_part_named_after_its_sidebar():
+    comments = '<div id="comments"><article>first!</article></div>'
+    assert extract.article_text(f"<div class='content has-sidebar'><p>menu</p><article>the story</article></div>{comments}") == "the story"
+    assert extract.article_text(f"<p>the story</p>{comments}") == "the story"
+
+
+def test_deeply_nested_pages(spark):
+    deep = lambda i: "<div>" * 5000 + f"story {i}" + "</div>" * 5000
+    pages = spark.createDataFrame([(f"http://deep.example/{i}", deep(i)) for i in range(4)], "url string, html string")
+    assert sorted(r["text"] for r in extract.extract_articles(pages).collect()) == [f"story {i}" for i in range(4)]
+
+
 def test_vector_search_with_factor_one_is_exact(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(900, 8)).astype(np.float32)
