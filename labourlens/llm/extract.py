@@ -1,26 +1,28 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are made from one template.  The trees of a few different
-pages of a host are aligned by simple tree matching, which pairs the children of
-equal elements in order so that most elements match.  Text that is the same at
-matching places of all of them belongs to the template; places whose text
-varies are slots.  A page's article is the text in its slots, without elements
-that by name or role hold something else, such as menus and forms.
+Pages of one host are made from one layout.  Each page is aligned with a reference
+page of its host by simple tree matching, which pairs the children of equal elements
+in order.  Spark then counts, over all pages of the host, in how many different
+articles the same text stands at the same place.  Text that most of them have is
+template; what varies fills the template's slots, and a page's article is the text in
+its slots.  An article that many pages share is no template, however often it occurs.
+
+Elements that can't hold the article, such as menus, forms and scripts, are left out
+first.  A page that marks its article or main part is read only there.
 """
 
 from __future__ import annotations
 
 import re
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-from xxhash import xxh64_hexdigest
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
+from xxhash import xxh64_intdigest
 
 from labourlens.llm.batches import add_columns, written
 
@@ -29,6 +31,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
+#: Left out, but what stands before and after them is one text.
+_WITHIN_TEXT = _INLINE | frozenset("script style noscript template button select option textarea input object svg canvas".split())
 #: Elements that never hold article text.
 _OTHER_ELEMENTS = frozenset(
     "head script style noscript template nav header footer aside form button select textarea input iframe object svg canvas menu dialog".split()
@@ -42,7 +46,6 @@ _OTHER_NAMES = frozenset(
 )
 #: Of these, the parts that readers write, which can hold articles of their own.
 _READERS_NAMES = frozenset("comment comments reply replies disqus".split())
-_DEEPEST = 1_000_000
 _MAIN = frozenset("html body main article".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: An element's start closes these open ones, up to the nearest of the second set.
@@ -53,32 +56,41 @@ _ENDS_PARAGRAPH = frozenset(
 )
 
 
-@dataclass
-class Element:
-    """An element with its children and texts in page order; ``label`` names tag and class."""
+#: Why an element's text may not belong to the article: for its name alone, or for what it is.
+_NAMED, _OTHER = 1, 2
 
-    tag: str
-    label: str
-    other: bool = False
-    #: Left out only for its class or id, which can also say what else a part with the article in it holds.
-    by_name: bool = False
-    parts: list[Element | str] = field(default_factory=list)
 
+class Page(HTMLParser):
+    """A page's elements in page order, and its texts with the element that each stands in.
 
-class _Builder(HTMLParser):
-    """Builds the tree of a page, closing what the page leaves open."""
+    Element 0 is the page itself.  What the page leaves open is closed as
+    browsers do.  Where a block begins or ends, ``texts`` has a space of element -1.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, html: str | None) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Element("", "")
-        self.open = [self.root]
+        self.tags, self.labels, self.parents, self.doubts = [""], [""], [0], [0]
+        self.texts: list[tuple[int, str]] = []
+        self._open = [0]
+        self.feed(html or "")
+        self.close()
+
+    def _space(self) -> None:
+        if self.texts and self.texts[-1][0] >= 0:
+            self.texts.append((-1, " "))
+
+    def _end(self, depth: int) -> None:
+        if not all(self.tags[e] in _WITHIN_TEXT for e in self._open[depth:]):
+            self._space()
+        del self._open[depth:]
 
     def _close(self, tags: set[str], within: set[str] | frozenset[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in within:
+        for depth in range(len(self._open) - 1, 0, -1):
+            tag = self.tags[self._open[depth]]
+            if tag in within:
                 return
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
+            if tag in tags:
+                self._end(depth)
                 if tags == {"p"}:
                     return
 
@@ -88,141 +100,186 @@ class _Builder(HTMLParser):
         if tag in _ENDS_PARAGRAPH:
             self._close({"p"}, _ENDS_PARAGRAPH - {"p"})
         named = {k: v or "" for k, v in attrs}
-        names = {w.lower() for k in ("class", "id") for w in _NAME_WORD.findall(named.get(k, ""))}
-        other = tag in _OTHER_ELEMENTS or "hidden" in named or named.get("aria-hidden") == "true"
+        names = {w.lower() for k in ("class", "id") for w in _NAME_WORD.findall(named.get(k, ""))} if tag not in _MAIN else set()
+        other = tag in _OTHER_ELEMENTS or "hidden" in named or named.get("aria-hidden") == "true" or bool(names & _READERS_NAMES)
         other = other or tag not in _MAIN and named.get("role") in _OTHER_ROLES
-        by_name = not other and tag not in _MAIN and bool(names & _OTHER_NAMES)
-        element = Element(tag, f"{tag}.{named.get('class', '')}", other or by_name, by_name and not names & _READERS_NAMES)
-        self.open[-1].parts.append(element)
+        self.parents.append(self._open[-1])
+        self.tags.append(tag)
+        self.labels.append(f"{tag}.{named.get('class', '')}")
+        self.doubts.append(_OTHER if other else _NAMED if names & _OTHER_NAMES else 0)
+        if tag not in _WITHIN_TEXT:
+            self._space()
         if tag not in _VOID:
-            self.open.append(element)
+            self._open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self.tags[self._open[depth]] == tag:
+                self._end(depth)
                 return
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].parts.append(data)
-
-
-def parse(html: str | None) -> Element:
-    """The tree of a page, as deep as the page nests its elements."""
-    sys.setrecursionlimit(max(sys.getrecursionlimit(), _DEEPEST))
-    builder = _Builder()
-    builder.feed(html or "")
-    builder.close()
-    return builder.root
-
-
-def _children(element: Element) -> list[Element]:
-    return [p for p in element.parts if isinstance(p, Element)]
-
-
-def align(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
-    """Size of the largest ordered match of two trees with equal roots, and its pairs of elements."""
-    if a.label != b.label:
-        return 0, []
-    left, right = _children(a), _children(b)
-    best: list[list[int]] = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    below: dict[tuple[int, int], tuple[int, list[tuple[Element, Element]]]] = {}
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            below[i, j] = align(x, y)
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + below[i, j][0])
-    pairs, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += below[i, j][1]
-    return best[-1][-1] + 1, pairs
+        self.texts.append((self._open[-1], data))
 
+    def layout(self) -> list[int]:
+        """The elements without their texts: each one's parent and a hash of its tag and class."""
+        hashes = {label: _hash(label) for label in set(self.labels)}
+        return [n for parent, label in zip(self.parents, self.labels) for n in (parent, hashes[label])]
 
-def _own_text(element: Element) -> str:
-    return " ".join(" ".join(p for p in element.parts if isinstance(p, str)).split())
 
+def _hash(text: str) -> int:
+    return xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
-def _below(path: str, element: Element) -> str:
-    """Name of an element's place: a hash of the labels from the root to it, equally long at any depth."""
-    return xxh64_hexdigest(f"{path}/{element.label}".encode("utf-8", "surrogatepass"))
 
+class Tree:
+    """A layout with each element's children, number of elements and shape; equal subtrees have equal shapes."""
 
-def _places(element: Element) -> Iterator[tuple[Element, str]]:
-    """Elements with their places."""
-    left = [(element, "")]
-    while left:
-        element, path = left.pop()
-        here = _below(path, element)
-        yield element, here
-        left += [(child, here) for child in _children(element)]
+    def __init__(self, layout: list[int]) -> None:
+        parents, self.labels = layout[::2], layout[1::2]
+        self.children: list[list[int]] = [[] for _ in parents]
+        for element in range(1, len(parents)):
+            self.children[parents[element]].append(element)
+        self.sizes, self.shapes = [1] * len(parents), [0] * len(parents)
+        for element in range(len(parents) - 1, -1, -1):
+            below = self.children[element]
+            self.sizes[element] += sum(self.sizes[c] for c in below)
+            self.shapes[element] = hash((self.labels[element], *(self.shapes[c] for c in below)))
 
 
-def template_texts(pages: list[str], least: int = 3) -> list[str]:
-    """Places with their text where all of ``pages`` agree; none if there are fewer than ``least`` different pages.
+def align(reference: Tree, tree: Tree) -> dict[int, int]:
+    """Elements of ``tree`` with the element of ``reference`` that each matches.
 
-    A menu of one page matches a menu of another although its entries differ.
+    The roots match.  The children of matching elements are paired in order, only
+    with equals in tag and class, for the greatest weight: a pair of equal
+    subtrees weighs all its elements, any other pair one.
     """
-    trees = [parse(p) for p in sorted(set(pages))]
-    if len(trees) < least:
-        return []
-    first, constant = trees[0], None
-    for tree in trees[1:]:
-        same = {id(a) for a, b in align(first, tree)[1] if _own_text(a) and _own_text(a) == _own_text(b)}
-        constant = same if constant is None else constant & same
-    return sorted({f"{path}\n{_own_text(e)}" for e, path in _places(first) if id(e) in constant})
+    matches, left = {0: 0}, [(0, 0)]
+    while left:
+        x, y = left.pop()
+        for pair in _pair_children(reference, tree, reference.children[x], tree.children[y]):
+            matches[pair[1]] = pair[0]
+            left.append(pair)
+    return matches
+
+
+def _pair_children(reference: Tree, tree: Tree, xs: list[int], ys: list[int]) -> list[tuple[int, int]]:
+    # Equal subtrees at either end can always be paired, so long lists of equal rows need no search.
+    start, stop = 0, min(len(xs), len(ys))
+    while start < stop and reference.shapes[xs[start]] == tree.shapes[ys[start]]:
+        start += 1
+    end = 0
+    while end < stop - start and reference.shapes[xs[-1 - end]] == tree.shapes[ys[-1 - end]]:
+        end += 1
+    pairs = list(zip(xs[:start], ys[:start])) + list(zip(xs[len(xs) - end :], ys[len(ys) - end :]))
+    xs, ys = xs[start : len(xs) - end], ys[start : len(ys) - end]
+    if not xs or not ys:
+        return pairs
+    labels, shapes = np.array([tree.labels[y] for y in ys]), np.array([tree.shapes[y] for y in ys])
+    best = np.zeros(len(ys) + 1, np.int64)
+    skips: list[tuple[np.ndarray, np.ndarray]] = []
+    for x in xs:
+        weights = np.where(shapes == reference.shapes[x], reference.sizes[x], labels == reference.labels[x])
+        row = np.zeros_like(best)
+        np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weights), out=row[1:])
+        skips.append((np.packbits(row[1:] == best[1:]), np.packbits(row[1:] == row[:-1])))
+        best = row
+    i, j = len(xs) - 1, len(ys) - 1
+    while i >= 0 and j >= 0:
+        skip_x, skip_y = (bits[j >> 3] >> (7 - (j & 7)) & 1 for bits in skips[i])
+        if skip_x:
+            i -= 1
+        elif skip_y:
+            j -= 1
+        else:
+            pairs.append((xs[i], ys[j]))
+            i, j = i - 1, j - 1
+    return pairs
 
 
-def article_text(html: str | None, template: frozenset[str] = frozenset()) -> str:
-    """The page's text in slots, blocks joined by single spaces.
+def _marked(page: Page) -> list[int]:
+    """The elements that the page marks as its article or main part, the outermost ones, in page order.
 
-    If the page marks its article or main part, only text in it counts.
+    Parts that are left out for their name are searched only if there is none elsewhere.
     """
-    root = parse(html)
-    wanted = (_marked(root, tag, enter) for enter in (False, True) for tag in ("article", "main"))
-    marked = next((found for found in wanted if found), [(root, "")])
-    texts: list[str] = []
-    for element, path in marked:
-        _collect(element, path, template, texts)
-        texts.append(" ")
-    return " ".join("".join(texts).split())
+    for enter in (0, _NAMED):
+        for tag in ("article", "main"):
+            found, searched = [], [True] * len(page.tags)
+            for element in range(1, len(page.tags)) if tag in page.tags else ():
+                searched[element] = searched[page.parents[element]] and page.doubts[element] <= (_NAMED if page.tags[element] == tag else enter)
+                if searched[element] and page.tags[element] == tag:
+                    found.append(element)
+                    searched[element] = False
+            if found:
+                return found
+    return []
 
 
-def _marked(root: Element, tag: str, enter: bool) -> list[tuple[Element, str]]:
-    """Outermost elements of ``tag`` in page order, with the place above them, outside parts that aren't the article.
+@dataclass
+class Pieces:
+    """Texts that may belong to a page's article, in page order.
 
-    With ``enter``, parts that are left out only for their name are searched too.
+    ``keys`` hash a text and its place in the host's layout; they are 0 for white
+    space.  ``doubtful`` texts stand in a part that is named like something else but
+    holds most of the page's text.  ``main`` tells articles apart: it hashes the text
+    of the page's longest part and its main headings.
     """
-    found, left = [], [(root, "")]
-    while left:
-        element, path = left.pop()
-        if element.tag == tag:
-            found.append((element, path))
-        elif not element.other or enter and element.by_name:
-            here = _below(path, element)
-            left += [(child, here) for child in reversed(_children(element))]
-    return found
-
-
-def _collect(element: Element, path: str, template: frozenset[str], texts: list[str]) -> None:
-    here = _below(path, element) if template else path
-    constant = bool(template) and f"{here}\n{_own_text(element)}" in template
-    for part in element.parts:
-        if isinstance(part, str):
-            if not constant:
-                texts.append(part)
-        elif not part.other:
-            space = "" if part.tag in _INLINE else " "
-            texts.append(space)
-            _collect(part, here, template, texts)
-            texts.append(space)
+
+    keys: list[int] = field(default_factory=list)
+    doubtful: list[bool] = field(default_factory=list)
+    texts: list[str] = field(default_factory=list)
+    main: int = 0
+
+
+def read_pieces(html: str | None, reference: Tree | None = None) -> Pieces:
+    """The texts of a page that aren't left out for what their elements are."""
+    page = Page(html)
+    count, parents, doubts = len(page.tags), page.parents, page.doubts
+    own: dict[int, list[str]] = {}
+    for element, text in page.texts:
+        if element >= 0:
+            own.setdefault(element, []).append(text)
+    own_text = {element: " ".join(" ".join(texts).split()) for element, texts in own.items()}
+
+    marked = set(_marked(page))
+    kept, linked, last = [not marked] * count, [False] * count, list(range(count))
+    for element in range(1, count):
+        kept[element] = element in marked or kept[parents[element]] and doubts[element] < (_NAMED if marked else _OTHER)
+        linked[element] = linked[parents[element]] or page.tags[element] == "a"
+    sizes = [len(own_text.get(e, "")) if kept[e] and not linked[e] else 0 for e in range(count)]
+    for element in range(count - 1, 0, -1):
+        sizes[parents[element]] += sizes[element]
+        last[parents[element]] = max(last[parents[element]], last[element])
+
+    doubtful, main = [False] * count, 0
+    for element in range(1, count):
+        most = 2 * sizes[element] > sizes[0]
+        if not marked:
+            kept[element] = kept[element] and kept[parents[element]] and (most or doubts[element] < _NAMED)
+            doubtful[element] = doubtful[parents[element]] or doubts[element] == _NAMED
+        if most and parents[element] == main:
+            main = element
+
+    places = align(reference, Tree(page.layout())) if reference else {0: 0}
+    for element in range(1, count):
+        if element not in places:  # the reference has no such element: name it by the way to it
+            places[element] = _hash(f"{places[parents[element]]}/{page.labels[element]}")
+    keys = {e: _hash(f"{places[e]}\n{text}") or 1 for e, text in own_text.items() if text and kept[e]}
+    pieces = Pieces(main=_hash(" ".join(own_text[e] for e in sorted(keys) if main <= e <= last[main] or page.tags[e] == "h1")))
+    for element, text in page.texts:
+        if element < 0 or kept[element]:
+            pieces.keys.append(keys.get(element, 0))
+            pieces.doubtful.append(element >= 0 and doubtful[element])
+            pieces.texts.append(text)
+    return pieces
+
+
+def article_text(html: str | None) -> str:
+    """The article of a page whose host isn't known, so without a template."""
+    pieces = read_pieces(html)
+    return " ".join("".join(t for t, doubtful in zip(pieces.texts, pieces.doubtful) if not doubtful).split())
 
 
 def host(url: Column) -> Column:
@@ -230,33 +287,78 @@ def host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
-def extract_articles(pages: DataFrame, url: str = "url", html: str = "html", references: int = 6) -> DataFrame:
-    """``pages`` with ``text``, the article of each; null and empty pages have an empty one.
-
-    ``references`` bounds the pages of a host that its template is induced
-    from: those with the smallest hash in as many hash ranges.  A page whose
-    host has too few different ones is extracted without a template.
-    """
-    hosted = pages.select(host(F.col(url)).alias("host"), F.col(html).alias("html")).where("html IS NOT NULL")
-    part = F.pmod(F.xxhash64("html"), F.lit(references)).alias("part")
-    chosen = hosted.groupBy("host", part).agg(F.min_by("html", F.xxhash64("html")).alias("html"))
+_PIECES = StructType(
+    [StructField("key", LongType()), StructField("doubtful", BooleanType()), StructField("text", StringType())]
+)
 
-    def induce(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = pa.Table.from_batches(groups)
-        texts = template_texts(group.column("html").to_pylist())
-        yield pa.RecordBatch.from_arrays([group.column("host").slice(0, 1).combine_chunks(), pa.array([texts], pa.list_(pa.string()))], names=["site", "template"])
 
-    templates = written(chosen.groupBy("host").applyInArrow(induce, "site string, template array<string>").where("size(template) > 0"), "templates")
-    joined = pages.drop("site", "template").join(templates, host(F.col(url)) == F.col("site"), "left").drop("site")
+def _layouts(hosted: DataFrame, candidates: int) -> DataFrame:
+    """The layout of a reference page for each host: of some pages picked by hash, a short one, but not the shortest."""
+    part = F.pmod(F.xxhash64("html"), F.lit(candidates)).alias("part")
+    picked = hosted.where("html IS NOT NULL").groupBy("site", part).agg(F.min_by("html", F.xxhash64("html")).alias("html"))
+    by_length = F.array_sort(F.collect_list(F.struct(F.length("html").alias("length"), "html")))
+    second = F.least(F.lit(2), F.size("pages"))
+    reference = picked.groupBy("site").agg(by_length.alias("pages")).select("site", F.element_at("pages", second)["html"].alias("html"))
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        known = {None: frozenset()}
-        texts = []
-        for page, template in zip(batch.column(html).to_pylist(), batch.column("template").to_pylist()):
-            key = tuple(template) if template else None
-            if key not in known:
-                known[key] = frozenset(key)
-            texts.append(article_text(page, known[key]))
-        return [pa.array(texts, pa.string())]
-
-    return add_columns(joined, compute, StructType([StructField("text", StringType())]), html).drop("template")
+        return [pa.array([Page(html).layout() for html in batch.column("html").to_pylist()], pa.list_(pa.int64()))]
+
+    return add_columns(reference, compute, StructType([StructField("layout", ArrayType(LongType()))]), "html").drop("html")
+
+
+def _read_pages(batch: pa.RecordBatch) -> list[pa.Array]:
+    """Columns ``main`` and ``pieces`` of the pages in ``batch``."""
+    trees: dict[str, Tree | None] = {}
+    mains, ends, keys, doubtful, texts = [], [0], [], [], []
+    sites, layouts = batch.column("site").to_pylist(), batch.column("layout")
+    for row, html in enumerate(batch.column("html").to_pylist()):
+        if sites[row] not in trees:
+            layout = layouts[row].as_py()
+            trees[sites[row]] = Tree(layout) if layout else None
+        page = read_pieces(html, trees[sites[row]])
+        mains.append(page.main)
+        keys += page.keys
+        doubtful += page.doubtful
+        texts += page.texts
+        ends.append(len(keys))
+    pieces = pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(doubtful, pa.bool_()), pa.array(texts, pa.string())], _PIECES.names)
+    return [pa.array(mains, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces)]
+
+
+def _templates(read: DataFrame, least: int) -> DataFrame:
+    """Keys of the texts that belong to each host's template, for hosts with ``least`` different articles or more.
+
+    More than half of a host's articles have each of them, so a template has at most
+    twice as many texts as the host's average page.
+    """
+    keys = F.array_distinct(F.transform(F.filter("pieces", lambda p: p["key"] != 0), lambda p: p["key"]))
+    articles = read.select("site", "main").distinct().groupBy("site").agg(F.count("*").alias("articles")).where(F.col("articles") >= least)
+    holding = read.select("site", "main", F.explode(keys).alias("key")).distinct().groupBy("site", "key").agg(F.count("*").alias("holding"))
+    shared = holding.where(F.col("holding") >= least).join(articles, "site").where("2 * holding > articles")
+    return articles.select("site").join(shared.groupBy("site").agg(F.collect_list("key").alias("template")), "site", "left")
+
+
+def extract_articles(pages: DataFrame, url: str = "url", html: str = "html", candidates: int = 6, least: int = 3) -> DataFrame:
+    """``pages`` with ``text``, the article of each page, in place of the HTML.
+
+    Null and empty pages have an empty text; pages without a host form a host of their
+    own.  Every row is kept, repeated ones too, and so are all other columns; one called
+    ``text`` is replaced.  ``candidates`` is the number of pages of a host among which
+    its reference page is chosen.  A host with fewer than ``least`` different articles
+    has no template.  Then parts named like something else, such as ``sidebar``, are left out;
+    otherwise one that holds most of its page's text stays, without the template's text.
+    """
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in pages.columns if c not in (html, "text")])
+    hosted = pages.select(host(F.col(url)).alias("site"), F.col(html).alias("html"), others.alias("page"))
+    layouts = written(_layouts(hosted, candidates), "page-layouts")
+    fields = StructType([StructField("main", LongType()), StructField("pieces", ArrayType(_PIECES))])
+    read = written(add_columns(hosted.join(layouts, "site", "left"), _read_pages, fields, "html").drop("html", "layout"), "page-pieces")
+
+    templates = written(_templates(read, least).withColumn("known", F.lit(True)), "page-templates")
+    template = F.coalesce("template", F.array().cast("array<bigint>"))
+    slots = F.filter("pieces", lambda p: (~p["doubtful"] | F.col("known").isNotNull()) & ~F.array_contains(template, p["key"]))
+    text = F.array_join(F.transform(slots, lambda p: p["text"]), "")
+    text = F.trim(F.regexp_replace(text, r"(?U)[\s\x1c-\x1f]+", " "))
+    kept = [F.col(f"page.`{c}`") for c in pages.columns if c not in (html, "text")]
+    # In two steps: a page's own column called "template" must not stand in for the host's.
+    return read.join(templates, "site", "left").select("page", text.alias("text")).select(*kept, "text")

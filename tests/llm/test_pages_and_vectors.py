@@ -43,6 +43,57 @@ def test_deeply_nested_pages(spark):
     assert sorted(r["text"] for r in extract.extract_articles(pages).collect()) == [f"story {i}" for i in range(4)]
 
 
+def unnamed(i: int, story: str, news: str = "") -> tuple[int, str, str]:
+    """A page without telling elements or names; some pages have a block more above the story."""
+    extra = "<div><p>Just in</p></div>" if i % 3 == 0 else ""
+    html = f"<div><p>Home, Politics, Sport</p></div>{extra}<div><p>{news}</p></div><div><h1>Story {i}</h1><p>{story}</p></div><div><p>Printed in town</p></div>"
+    return i, "http://plain.example/", html
+
+
+def texts(spark, rows, **options):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r["page_id"]: r["text"] for r in extract.extract_articles(pages, **options).collect()}
+
+
+def test_template_alone_finds_the_article(spark):
+    rows = [unnamed(i, f"On day {i} it rained. " * 9) for i in range(30)]
+    story = ("On day 4 it rained. " * 9).strip()
+    assert texts(spark, rows)[4] == f"Story 4 {story}"
+    assert texts(spark, rows, least=31)[4] == f"Home, Politics, Sport Story 4 {story} Printed in town"
+
+
+def test_article_that_all_pages_of_a_host_share_stays(spark):
+    story = "The same story everywhere. " * 9
+    rows = [(i, "http://copy.example/", f"<nav>menu {i}</nav><div><h1>One</h1><p>{story}</p></div><div class='ad'>ad {i}</div>") for i in range(30)]
+    assert set(texts(spark, rows).values()) == {f"One {story.strip()}"}
+
+
+def test_part_with_most_of_the_text_is_the_article_whatever_its_name(spark):
+    rows = [(i, "http://s.example/", f"<div class='social'><p>{f'Long story {i}. ' * 9}</p></div><div class='social'><p>Follow {i}</p></div>") for i in range(9)]
+    assert texts(spark, rows)[5] == ("Long story 5. " * 9).strip()
+
+
+def test_long_lists_are_aligned(spark):
+    line = lambda i, j: f"<li>{f'<b>{i}</b>' if (i * j) % 7 == 1 else ''}row {i} {j}" if j else "<li>Table of rows"
+    rows = [(i, "http://list.example/", f"<ul>{''.join(line(i, j) for j in range(10_000))}</ul>") for i in range(4)]
+    got = texts(spark, rows)
+    assert got[2].startswith("row 2 1 row 2 2") and got[2].endswith("row 2 9999")
+
+
+def test_alignment_pairs_most_elements():
+    tree = lambda html: extract.Tree(extract.Page(html).layout())
+    # Elements by page order: the list of the second page follows a paragraph that the first doesn't have.
+    matches = extract.align(tree("<ul><li>a<li>b</ul><p>c"), tree("<p>x</p><ul><li>a<li>b<li>c</ul><p>d"))
+    assert matches == {0: 0, 2: 1, 3: 2, 4: 3, 6: 4}
+
+
+def test_other_columns_keep_their_names(spark):
+    pages = spark.createDataFrame([("http://a.example", "<p>hi", 1, 2, 3, 4)], "url string, html string, site int, template int, text int, `a.b` int")
+    got = extract.extract_articles(pages)
+    assert got.columns == ["url", "site", "template", "a.b", "text"]
+    assert tuple(got.first()) == ("http://a.example", 1, 2, 4, "hi")
+
+
 def test_vector_search_with_factor_one_is_exact(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(900, 8)).astype(np.float32)
