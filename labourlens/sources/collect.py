@@ -1,168 +1,178 @@
-"""Collection runs against the live services, fetched in parallel on the executors.
-
-A run produces response rows shaped like ``api_pages`` (``page_id, run_id,
-feed, requested_at, request, status, body``), so the same Spark jobs that
-read recorded runs decide completeness, drop retries and extract the records
-(``sources.api_pages``).
-
-Offset-paged monthly feeds
-    One count request per year (``limit=1&offset=0``), fetched in parallel;
-    then, from the counted totals, one request per page of 100 records:
-    ``explode(sequence(0, total - 1, 100))``.  Pages are independent, so they
-    are spread over tasks; ``max_parallel`` caps the number of tasks, and
-    with it the request rate.
-Cursor-paged census
-    Pages of a year must be read in order until one says it is the last, so
-    each year is one task that loops over its pages, at most ``page_cap``.
-
-Responses are written to a table as soon as they are fetched, and
-everything downstream reads that table: a live service is asked once per
-attempt, never again by a later action or a recomputed task of a later
-stage.
-
-The HTTP call itself is a function ``fetch(feed, request) -> (status, body)``
-supplied by the caller; ``url_fetcher`` builds one over ``urllib``.  Every
-attempt is recorded, failed ones included; an attempt that fails is retried
-up to ``tries`` times with waits of 1 s, 2 s, ...
+"""Live answers of the feeds' services, as a Spark data source.
+
+Each input partition is one year of one collection run.  Its task asks for the year's
+number of records and then for its pages, or, for the census, for numbered pages until
+one says that it is the last.  Every answer becomes a row, failed tries included, shaped
+like the answers that ``sources.services`` and ``plans.publication`` read.  These decide
+which runs have all that they need, so a live run and a recorded one are judged alike.
+
+The services are reached through ``connect(run_id, feed)``, which returns a function from
+a query string to ``(status, body)``; ``url_connector`` makes one for web addresses.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from labourlens.sources.api_pages import CENSUS_FEED, CENSUS_PAGE_CAP, PAGE_SIZE, parse_requests, latest_counted
-
-Fetch = Callable[[str, str], tuple[int, str | None]]
+from labourlens.sinks.tableset import TableSet
+from labourlens.sources.api_pages import CENSUS_FEED, CENSUS_PAGE_CAP, PAGE_SIZE
+from labourlens.sources.services import CENSUS_PAGE_SIZE, FIRST_YEAR, TRIES, YEAR_FILTER
 
-RESPONSE_SCHEMA = "page_id bigint, run_id bigint, feed string, requested_at timestamp, request string, status int, body string"
+Ask = Callable[[str], tuple[int, str | None]]
+Connect = Callable[[int, str], Ask]
 
-# The key each monthly feed filters its years on.
-YEAR_FILTER_KEY = {"benefits": "annee_mois", "offers": "date", "jobseekers": "date"}
+#: What a run is: when it starts says up to which year it asks.
+RUNS_SCHEMA = "run_id bigint, feed string, run_at timestamp"
+#: Stored table of all live answers.
+ANSWERS = "service_answers"
+#: Room for the answers of one year in their ids.
+_YEAR_ROOM = 1 << 20
 
 
-def url_fetcher(base_urls: dict[str, str], timeout: float = 30.0) -> Fetch:
-    """A fetch function that GETs ``<base_url>?<request>`` for each feed."""
+def url_connector(base_urls: dict[str, str], timeout: float = 30.0) -> Connect:
+    """Connects to web services that answer GET requests for ``<base_url>?<request>``."""
 
-    def fetch(feed: str, request: str) -> tuple[int, str | None]:
+    def connect(run_id: int, feed: str) -> Ask:
+        import http.client
         import urllib.error
         import urllib.parse
         import urllib.request
 
-        query = urllib.parse.quote(request, safe="&=")
-        try:
-            with urllib.request.urlopen(f"{base_urls[feed]}?{query}", timeout=timeout) as response:
-                return response.status, response.read().decode("utf-8")
-        except urllib.error.HTTPError as error:
-            return error.code, None
-        except OSError:
-            return 0, None
-
-    return fetch
-
-
-def _attempts(fetch: Fetch, feed: str, request: str, tries: int, backoff: float) -> Iterator[tuple]:
-    """Every attempt at one request, until a 200 or the last try."""
-    for attempt in range(tries):
-        requested_at = pd.Timestamp.now(tz="UTC").tz_localize(None)
-        status, body = fetch(feed, request)
-        yield requested_at, status, body
-        if status == 200:
+        def ask(request: str) -> tuple[int, str | None]:
+            query = urllib.parse.quote(request, safe="&=")
+            try:
+                with urllib.request.urlopen(f"{base_urls[feed]}?{query}", timeout=timeout) as response:
+                    return response.status, response.read().decode("utf-8", "replace")
+            except urllib.error.HTTPError as error:
+                return error.code, None
+            except (OSError, http.client.HTTPException):
+                return 0, None
+
+        return ask
+
+    return connect
+
+
+@dataclass
+class RunYear(InputPartition):
+    """One year that a run asks for, and the first id for its answers."""
+
+    run_id: int
+    feed: str
+    year: int
+    first_id: int
+
+
+class AnswersReader(DataSourceReader):
+    def __init__(self, connect: Connect, options: dict[str, str]) -> None:
+        self.connect = connect
+        self.runs = json.loads(options["runs"])
+        self.first_id = int(options.get("first_id", 0))
+        self.wait = float(options.get("wait", 1.0))
+
+    def partitions(self) -> list[RunYear]:
+        years = [(run_id, feed, year) for run_id, feed, last in self.runs for year in range(last, FIRST_YEAR[feed] - 1, -1)]
+        return [RunYear(*year, self.first_id + number * _YEAR_ROOM) for number, year in enumerate(years)]
+
+    def read(self, partition: RunYear) -> Iterator[tuple]:
+        ask, next_id = self.connect(partition.run_id, partition.feed), partition.first_id
+        requests = _census_requests(partition.year) if partition.feed == CENSUS_FEED else _monthly_requests(partition.feed, partition.year)
+        request = next(requests)
+        while True:
+            page = None
+            for attempt in range(TRIES):
+                if attempt:
+                    time.sleep(self.wait * attempt)
+                status, body = ask(request)
+                yield next_id, partition.run_id, request, status, body
+                next_id += 1
+                page = _counted(status, body)
+                if page is not None:
+                    break
+            if page is None:
+                return  # the run lacks this answer and fails, so more pages of the year are of no use
+            try:
+                request = requests.send(page)
+            except StopIteration:
+                return
+
+
+def _counted(status: int, body: str | None) -> dict | None:
+    """The answer's object if it counts."""
+    try:
+        page = json.loads(body) if status == 200 and body else None
+    except ValueError:
+        return None
+    return page if isinstance(page, dict) else None
+
+
+def _monthly_requests(feed: str, year: int) -> Iterator[str]:
+    """Requests for a year of a monthly feed; each gets the answer to the one before."""
+    where = YEAR_FILTER[feed] % year
+    counted = yield f"limit=1&offset=0&where={where}"
+    try:
+        total = int(counted.get("total_count") or 0)
+    except (TypeError, ValueError):
+        total = 0
+    for offset in range(0, total, PAGE_SIZE):
+        yield f"limit={PAGE_SIZE}&offset={offset}&where={where}"
+
+
+def _census_requests(year: int) -> Iterator[str]:
+    for number in range(1, CENSUS_PAGE_CAP + 1):
+        page = yield f"maxResult={CENSUS_PAGE_SIZE}&page={number}&startPeriod={year}&endPeriod={year}"
+        paging = page.get("paging")
+        if not isinstance(paging, dict) or paging.get("isLast") is not False:
             return
-        if attempt + 1 < tries:
-            time.sleep(backoff * (attempt + 1))
-
-
-def _fetch_partitions(fetch: Fetch, run_id: int, tries: int, backoff: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for feed, request, request_id in zip(batch["feed"], batch["request"], batch["request_id"]):
-                for attempt, (at, status, body) in enumerate(_attempts(fetch, feed, request, tries, backoff)):
-                    out.append((int(request_id) * 16 + attempt, run_id, feed, at, request, status, body))
-            yield pd.DataFrame(out, columns=["page_id", "run_id", "feed", "requested_at", "request", "status", "body"])
-
-    return run
-
-
-def fetch_requests(requests: DataFrame, fetch: Fetch, run_id: int, max_parallel: int = 8, tries: int = 3, backoff: float = 1.0) -> DataFrame:
-    """Fetch every ``(feed, request)`` row on the executors; one response row per attempt."""
-    numbered = requests.select("feed", "request").withColumn("request_id", F.monotonically_increasing_id())
-    return numbered.repartition(max_parallel).mapInPandas(_fetch_partitions(fetch, run_id, tries, backoff), RESPONSE_SCHEMA)
-
-
-def _record(responses: DataFrame, path: str) -> DataFrame:
-    from labourlens.sinks.tables import write_table
-
-    return write_table(responses, path)
-
-
-def collect_offset_feed(
-    spark: SparkSession, feed: str, years: range, fetch: Fetch, run_id: int, responses_path: str,
-    max_parallel: int = 8, tries: int = 3, backoff: float = 1.0,
-) -> DataFrame:
-    """One collection run of a monthly feed: count requests, then every page, recorded as response rows."""
-    key = YEAR_FILTER_KEY[feed]
-    counts = spark.createDataFrame(
-        [(feed, f"limit=1&offset=0&where={key} LIKE '{y}%'") for y in years], "feed string, request string"
-    )
-    count_responses = _record(fetch_requests(counts, fetch, run_id, max_parallel, tries, backoff), f"{responses_path}/counts")
-    totals = latest_counted(parse_requests(count_responses)).select(
-        F.regexp_extract(F.col("_params").getItem("where"), r"([0-9]{4})", 1).alias("year"),
-        F.get_json_object("body", "$.total_count").try_cast("bigint").alias("total"),
-    ).where(F.col("total") > 0)
-    pages = totals.select(
-        F.lit(feed).alias("feed"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1, F.lit(PAGE_SIZE).cast("bigint"))).alias("offset"),
-        "year",
-    ).select(
-        "feed",
-        F.format_string(f"limit={PAGE_SIZE}&offset=%d&where={key} LIKE '%s%%'", F.col("offset"), F.col("year")).alias("request"),
-    )
-    page_responses = fetch_requests(pages, fetch, run_id, max_parallel, tries, backoff)
-    # Page ids of the two phases must not collide.
-    page_responses = page_responses.withColumn("page_id", F.col("page_id") + F.lit(1 << 40))
-    return count_responses.unionByName(_record(page_responses, f"{responses_path}/pages"))
-
-
-def _census_years(fetch: Fetch, run_id: int, page_size: int, page_cap: int, tries: int, backoff: float):
-    import json
-
-    columns = ["page_id", "run_id", "feed", "requested_at", "request", "status", "body"]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for year in batch["year"]:
-                for page in range(1, page_cap + 1):
-                    request = f"maxResult={page_size}&page={page}&startPeriod={year}&endPeriod={year}"
-                    out, last_body = [], None
-                    for attempt, (at, status, body) in enumerate(_attempts(fetch, CENSUS_FEED, request, tries, backoff)):
-                        out.append((int(year) * 1_000_000 + page * 16 + attempt, run_id, CENSUS_FEED, at, request, status, body))
-                        if status == 200:
-                            last_body = body
-                    # Each page leaves the task as soon as it is fetched.
-                    yield pd.DataFrame(out, columns=columns)
-                    if last_body is None:
-                        break  # the page never answered: the run is incomplete
-                    try:
-                        paging = json.loads(last_body).get("paging") or {}
-                    except (ValueError, AttributeError):
-                        break
-                    if paging.get("isLast", True) is not False:
-                        break
-
-    return run
-
-
-def collect_census(
-    spark: SparkSession, years: range, fetch: Fetch, run_id: int, responses_path: str, page_size: int = 1000,
-    page_cap: int = CENSUS_PAGE_CAP, tries: int = 3, backoff: float = 1.0,
-) -> DataFrame:
-    """One collection run of the census, recorded: each year's pages read in order by one task."""
-    year_rows = spark.createDataFrame([(int(y),) for y in years], "year int").repartition(max(1, len(years)))
-    responses = year_rows.mapInPandas(_census_years(fetch, run_id, page_size, page_cap, tries, backoff), RESPONSE_SCHEMA)
-    return _record(responses, responses_path)
+
+
+def answers_source(connect: Connect) -> type[DataSource]:
+    """Data source ``live_answers`` over the services that ``connect`` reaches.
+
+    Options: ``runs``, a JSON list of ``[run_id, feed, last_year]``; ``first_id``, above
+    all ids given before; ``wait``, seconds before the second try of a request, growing
+    with each further one.
+    """
+
+    class LiveAnswers(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "live_answers"
+
+        def schema(self) -> str:
+            return "answer_id bigint, run_id bigint, request string, status int, body string"
+
+        def reader(self, schema) -> DataSourceReader:
+            return AnswersReader(connect, self.options)
+
+    return LiveAnswers
+
+
+def collect_answers(tables: TableSet, runs: DataFrame, connect: Connect, parallel: int = 8, wait: float = 1.0) -> DataFrame:
+    """Ask the services for what ``runs (run_id, feed, run_at)`` need and store it; returns all stored answers.
+
+    A run that has answers in ``tables`` is never asked for again.  At most
+    ``parallel`` years are read at a time, which bounds the load on the services.
+    """
+    spark: SparkSession = tables.spark
+    change = tables.change()
+    known = change.read(ANSWERS)
+    new, first_id = runs, 0
+    if known is not None:
+        new = runs.join(known.select("run_id").distinct(), "run_id", "left_anti")
+        first_id = (known.agg(F.max("answer_id")).first()[0] or 0) + 1
+    # A few values for each run: what the scan's partitions are planned from.
+    planned = [list(row) for row in new.select("run_id", "feed", F.year("run_at")).collect()]
+    if planned or known is None:
+        spark.dataSource.register(answers_source(connect))
+        scan = spark.read.format("live_answers").options(runs=json.dumps(planned), first_id=first_id, wait=wait).load()
+        scan.coalesce(parallel).write.parquet(change.append_to(ANSWERS))
+        change.commit()
+    return tables.read(ANSWERS)

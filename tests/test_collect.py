@@ -1,66 +1,95 @@
-"""Live collection runs against a fake service (the service and its records are made up)."""
+"""Live collection runs against made-up services."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 import tempfile
 
-from builders import rows
-from labourlens.sources import api_pages as api
-from labourlens.sources.collect import collect_census, collect_offset_feed
+from labourlens.plans import publication
+from labourlens.sinks.tableset import TableSet
+from labourlens.sources.collect import RUNS_SCHEMA, collect_answers
 
 
-def _fake_offers_service():
-    records = {2021: [{"date": "2021-01", "code_departement": f"{i:02d}", "nombre_d_offres_d_emploi": i} for i in range(150)], 2020: []}
-    state = {}
+def collect(spark, connect, *runs, root=None):
+    """Answers and report of runs ``(run_id, feed, year)``."""
+    tables = TableSet(spark, root or tempfile.mkdtemp(prefix="labourlens-run-"))
+    table = spark.createDataFrame([(run, feed, dt.datetime(year, 3, 1)) for run, feed, year in runs], RUNS_SCHEMA)
+    answers = collect_answers(tables, table, connect, parallel=2, wait=0.0)
+    report = publication.publish_collections(tables, table, answers)
+    outcomes = {r["run_id"]: (r["outcome"], r["n_records"], r["failed_year"], r["reason"]) for r in report.collect()}
+    return tables, answers, outcomes
 
-    def fetch(feed, request):
-        params = dict(p.split("=", 1) for p in request.split("&"))
-        year = int(re.search(r"([0-9]{4})", params["where"]).group(1))
-        offset, limit = int(params["offset"]), int(params["limit"])
-        key = (year, offset, limit)
-        if limit == 100 and offset == 100 and key not in state:
-            state[key] = 1  # first call of this page is throttled (per task process)
-            return 429, "Too Many Requests"
-        data = records[year]
-        results = [] if limit == 1 else data[offset:offset + limit]
-        return 200, json.dumps({"total_count": len(data), "results": results})
 
-    return fetch
+def offers_service(broken_count: int | None = None):
+    """150 offers in 1996 and none in other years; the second page is refused once."""
 
+    def connect(run_id, feed):
+        refused = []
 
-def test_offset_feed_run_collects_every_record(spark):
-    responses = collect_offset_feed(
-        spark, "offers", range(2020, 2022), _fake_offers_service(), run_id=7,
-        responses_path=tempfile.mkdtemp(prefix="labourlens-run-"), max_parallel=2, backoff=0.0,
-    )
-    records = api.monthly_records(responses)
-    got = sorted(json.loads(r["record"])["nombre_d_offres_d_emploi"] for r in records.collect())
-    assert got == list(range(150))
-    assert {r["run_id"]: r["complete"] for r in api.monthly_run_status(responses).collect()} == {7: True}
-    assert responses.where("status = 429").count() == 1
+        def ask(request):
+            year = int(re.search(r"LIKE '([0-9]{4})%'", request).group(1))
+            limit, offset = (int(re.search(rf"{name}=([0-9]+)", request).group(1)) for name in ("limit", "offset"))
+            if limit == 1 and year == broken_count:
+                return 200, "[]"
+            if offset == 100 and not refused:
+                refused.append(request)
+                return 429, None
+            records = [{"date": f"{year}-01", "nombre_d_offres_d_emploi": i} for i in range(150 if year == 1996 else 0)]
+            return 200, json.dumps({"total_count": len(records), "results": [] if limit == 1 else records[offset : offset + limit]})
 
+        return ask
 
-def _fake_census_service(pages_per_year):
-    def fetch(feed, request):
-        params = dict(p.split("=", 1) for p in request.split("&"))
-        page, year = int(params["page"]), params["startPeriod"]
-        last = page >= pages_per_year
-        observations = [{"dimensions": {"GEO": f"{page:02d}", "TIME_PERIOD": year}, "measures": {"OBS_VALUE_NIVEAU": {"value": 1.0}}}]
-        return 200, json.dumps({"observations": observations, "paging": {"isLast": last}})
+    return connect
 
-    return fetch
+
+def test_monthly_run_collects_every_record(spark):
+    tables, answers, outcomes = collect(spark, offers_service(), (7, "offers", 1997))
+    assert outcomes == {7: ("current", 150, None, None)}
+    assert answers.where("status = 429").count() == 1
+    assert answers.count() == answers.select("answer_id").distinct().count() == 3 + 2 + 1
+    values = [json.loads(r["record"])["nombre_d_offres_d_emploi"] for r in tables.read("collected_records").collect()]
+    assert sorted(values) == list(range(150))
+
+
+def test_run_without_a_count_fails(spark):
+    _, answers, outcomes = collect(spark, offers_service(broken_count=1995), (7, "offers", 1997))
+    assert outcomes == {7: ("failed", 0, 1995, "count")}
+    assert answers.where("request LIKE 'limit=1&%1995%'").count() == 3
+
+
+def test_stored_run_is_not_asked_for_again(spark):
+    tables, first, _ = collect(spark, offers_service(), (7, "offers", 1997))
+    before = first.count()
+
+    def unreachable(run_id, feed):
+        return lambda request: (0, None)
+
+    _, answers, outcomes = collect(spark, unreachable, (7, "offers", 1997), (8, "offers", 1995), root=tables.root)
+    assert outcomes == {7: ("current", 150, None, None), 8: ("failed", 0, 1995, "count")}
+    assert answers.count() == answers.select("answer_id").distinct().count() == before + 3
+
+
+def census_service(pages: int):
+    def connect(run_id, feed):
+        def ask(request):
+            number, year = (int(re.search(rf"{name}=([0-9]+)", request).group(1)) for name in ("&page", "startPeriod"))
+            observation = {"dimensions": {"GEO": f"{number:03d}", "TIME_PERIOD": str(year)}, "measures": None}
+            return 200, json.dumps({"observations": [observation], "paging": {"isLast": number >= pages}})
+
+        return ask
+
+    return connect
 
 
 def test_census_run_reads_pages_until_the_last(spark):
-    responses = collect_census(spark, range(2020, 2022), _fake_census_service(3), run_id=9,
-                               responses_path=tempfile.mkdtemp(prefix="labourlens-run-"), page_cap=5)
-    assert rows(api.census_observations_from_pages(responses, page_cap=5).groupBy("year").count(), "year", "count") == [(2020, 3), (2021, 3)]
+    _, answers, outcomes = collect(spark, census_service(3), (9, "census", 2021))
+    assert outcomes == {9: ("current", 6, None, None)}
+    assert answers.count() == 6
 
 
 def test_census_run_stops_at_the_page_cap_and_fails(spark):
-    responses = collect_census(spark, range(2021, 2022), _fake_census_service(10), run_id=10,
-                               responses_path=tempfile.mkdtemp(prefix="labourlens-run-"), page_cap=4)
-    assert responses.count() == 4
-    assert [tuple(r) for r in api.census_run_status(responses, page_cap=4).select("complete", "capped").collect()] == [(False, True)]
+    _, answers, outcomes = collect(spark, census_service(501), (10, "census", 2020))
+    assert outcomes == {10: ("failed", 0, 2020, "cap")}
+    assert answers.count() == 500
