@@ -95,6 +95,23 @@ def test_delivery_metrics_survive_a_restart(spark):
     assert got == [("benefits", 1, 3, 2, 10, 12), ("benefits", 2, 1, 1, 20, 20)]
 
 
+def test_delivery_metrics_forget_closed_deliveries(spark):
+    root = tempfile.mkdtemp(prefix="labourlens-metrics-")
+    landed = [T1 + dt.timedelta(days=30 * month) for month in range(4)]
+    deliveries, held = [], []
+    for month, at in enumerate(landed):
+        texts = [f'{{"a": {i}}}' for i in range(20)] + ['{"a": 0}']
+        deliveries.append(raw_records(spark, texts, delivery_id=month, delivered_at=at, first_id=100 * month))
+        keyed = refresh.content_keys(_delivery_source(spark, f"{root}/source", deliveries, RAW), "benefits", open_for="7 days")
+        queries = refresh.start_delivery_metrics(spark, keyed, f"{root}/metrics", f"{root}/ckpt")
+        for q in queries:
+            q.awaitTermination()
+        held.append([[operator["numRowsTotal"] for operator in q.lastProgress["stateOperators"]] for q in queries])
+    assert held == held[:1] * 4  # as much state after four deliveries as after one
+    got = rows(refresh.read_delivery_metrics(spark, f"{root}/metrics"), "delivery_id", "delivered_at", "n_records", "n_distinct")
+    assert got == [(month, at, 21, 20) for month, at in enumerate(landed)]
+
+
 def test_imbalance_refresh_matches_the_batch_mart(spark):
     root = tempfile.mkdtemp(prefix="labourlens-refresh-")
     b_old = raw_records(spark, [benefit("01", "2021-01", 1)], delivery_id=1, delivered_at=T1)
