@@ -1,13 +1,12 @@
-"""Remove passages that repeat across documents, found in enhanced suffix arrays.
+"""Remove passages that repeat across documents, found in suffix arrays.
 
 Matches of at least ``length`` bytes are wanted.  Every window of that length
 has an anchor: its sixteen bytes with the smallest hash.  Equal windows have
 equal anchors, so only spans of text around anchors that occur in several
 documents can repeat, and all spans of an anchor meet in one shard.  There the
-suffixes of distinct spans are sorted, and a stack scan over their common
-prefix lengths walks the tree of prefix intervals.  An interval whose suffixes
-are preceded by different bytes is a maximal repeat, and all its occurrences
-are known, not only neighbours in the array.
+suffixes of distinct spans are sorted.  Those that agree in their first
+``length`` bytes stand next to each other, so that all occurrences of a string
+and the smallest document that has it are known.
 
 Documents are dealt to blocks.  A block tells each shard once what it holds,
 however often it repeats there, and learns which stretches also occur in a
@@ -143,51 +142,29 @@ def _held(block: Block, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return shard[order][first], anchors[first], owner[first] != owner[last]
 
 
-def maximal_repeats(
-    data: np.ndarray, begin: np.ndarray, size: np.ndarray, length: int
+def repeated_stretches(
+    data: np.ndarray, begin: np.ndarray, size: np.ndarray, smallest: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Maximal repeats of at least ``length`` bytes among the texts at ``begin`` with ``size``.
+    """Stretches of the texts at ``begin`` with ``size``, and the smallest document that has each.
 
-    Returns for every occurrence its repeat, text, offset in the text and the
-    repeat's length.
+    The suffixes are sorted by their first ``length`` bytes.  Neighbours that agree
+    there are the occurrences of one string, whose smallest document is the least of
+    ``smallest`` among their texts.  Strings that follow one another in a text and
+    have the same smallest document are one stretch.  Returns the stretches in the
+    order of the texts: text, start, end and smallest document.
     """
     windows = size - length + 1
     text = np.repeat(np.arange(len(begin)), windows)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
-    rest = size[text] - offset
-    width = int(size.max(initial=length))
-    place = np.arange(width)
-    suffix = data[np.minimum((begin[text] + offset)[:, None] + place, len(data) - 1)]
-    suffix[place >= rest[:, None]] = 0
-    order = np.argsort(rest, kind="stable")  # among texts that differ only by zero bytes at the end
-    order = order[np.argsort(np.ascontiguousarray(suffix[order]).view(f"S{width}")[:, 0], kind="stable")]
-    suffix, text, offset, rest = suffix[order], text[order], offset[order], rest[order]
-    differs = suffix[1:] != suffix[:-1]
-    common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
-    common = np.minimum(common, np.minimum(rest[1:], rest[:-1]))
-    before = np.where(offset > 0, data[np.maximum(begin[text] + offset - 1, 0)].astype(np.int64), -1 - np.arange(len(text)))
-    changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
-    lows, highs, sizes = [], [], []
-    joined = common >= length
-    starts = np.flatnonzero(joined & ~np.concatenate([[False], joined[:-1]]))
-    stops = np.flatnonzero(joined & ~np.concatenate([joined[1:], [False]])) + 1
-    several = changes[stops] > changes[starts]  # else the byte before belongs to the repeat
-    for low, high in zip(starts[several].tolist(), stops[several].tolist()):
-        stack: list[tuple[int, int]] = []
-        for at, depth in enumerate([*common[low:high].tolist(), 0], low):
-            left = at
-            while stack and stack[-1][0] > depth:
-                reached, left = stack.pop()
-                if changes[at] > changes[left]:
-                    lows.append(left)
-                    highs.append(at)
-                    sizes.append(reached)
-            if depth and (not stack or stack[-1][0] < depth):
-                stack.append((depth, left))
-    low, count = np.array(lows, dtype=np.int64), np.array(highs, dtype=np.int64) - np.array(lows, dtype=np.int64) + 1
-    repeat = np.repeat(np.arange(len(low)), count)
-    member = np.arange(len(repeat)) - np.repeat(np.cumsum(count) - count, count) + low[repeat]
-    return repeat, text[member], offset[member], np.array(sizes, dtype=np.int64)[repeat]
+    suffix = np.ndarray((len(data) - length + 1,), dtype=f"S{length}", buffer=data, strides=(1,))[begin[text] + offset]
+    order = np.argsort(suffix, kind="stable")
+    suffix = suffix[order]
+    first = np.flatnonzero(np.concatenate([[True], suffix[1:] != suffix[:-1]]))
+    least = np.empty(len(text), dtype=np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(smallest[text[order]], first), np.diff(np.append(first, len(order))))
+    start = _runs(text, least)
+    stop = np.append(start[1:], len(text)) - 1
+    return text[start], offset[start], offset[stop] + length, least[start]
 
 
 def _earlier_text(rows: pa.Table, length: int, most_suffixes: int = 1 << 18) -> list[tuple[np.ndarray, ...]]:
@@ -206,9 +183,10 @@ def _earlier_text(rows: pa.Table, length: int, most_suffixes: int = 1 << 18) ->
     smallest = np.minimum.reduceat(low[order], first)
     largest = np.maximum.reduceat(high[order], first)
     one = order[first]
-    found = [(np.arange(len(first)), np.zeros(len(first), dtype=np.int64), size[one], smallest)]  # the same span elsewhere
     group = _runs(anchors[one])
     members = np.diff(np.append(group, len(one)))
+    alone = group[members == 1]  # the only text around its anchor repeats whole or not at all
+    found = [(alone, np.zeros(len(alone), dtype=np.int64), size[one][alone], smallest[alone])]
     mixed = np.flatnonzero(np.repeat(members > 1, members))  # spans that share an anchor but differ
     edges = _runs(anchors[one][mixed]) if len(mixed) else np.zeros(0, dtype=np.int64)
     suffixes = np.concatenate([[0], np.cumsum(size[one][mixed] - length + 1)])
@@ -218,10 +196,8 @@ def _earlier_text(rows: pa.Table, length: int, most_suffixes: int = 1 << 18) ->
         later = edges[edges > max(at, stop - 1)]
         stop = int(later[0]) if len(later) else len(mixed)
         some = mixed[at:stop]
-        repeat, text, offset, long = maximal_repeats(data, begin[one][some], size[one][some], length)
-        if len(repeat):
-            least = np.minimum.reduceat(smallest[some][text], _runs(repeat))
-            found.append((some[text], offset, offset + long, least[repeat]))
+        text, start, end, least = repeated_stretches(data, begin[one][some], size[one][some], smallest[some], length)
+        found.append((some[text], start, end, least))
         at = stop
     which, start, end, least = (np.concatenate(x) for x in zip(*found))
     useful = largest[which] > least

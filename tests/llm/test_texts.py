@@ -64,6 +64,16 @@ def test_rows_with_the_same_id_keep_their_repeats(spark):
     assert got == [(0, len(ENGLISH)), (1, 0), (1, 0)]
 
 
+def test_a_text_keeps_one_stretch_for_each_document_that_was_first():
+    """Thirty texts, each with one byte more of a common passage: nested repeats are told once, not once a length."""
+    common, length = np.random.default_rng(3).integers(0, 200, 84, dtype=np.uint8), 50
+    parts = [np.concatenate([common[: length + k], np.full(34 - k, 201 + k, dtype=np.uint8)]) for k in range(30)]
+    begin, size = np.arange(30) * 84, np.full(30, 84)
+    found = repeats.repeated_stretches(np.concatenate(parts), begin, size, np.arange(100, 130), length)
+    shared = [(k, j, j + length, 100 + j) for k in range(1, 30) for j in range(k)]
+    assert [*zip(*(x.tolist() for x in found))] == sorted([(0, 0, 84, 100), *shared, *((k, k, 84, 100 + k) for k in range(1, 30))])
+
+
 def test_base_scores_and_probabilities_of_pairs(docs, empty):
     from pyspark.sql import functions as F
 
