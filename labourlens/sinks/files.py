@@ -28,11 +28,12 @@ SNAPSHOT, DELIVERY = "snapshot", "delivery"
 
 def write_snapshots(records: DataFrame, store_path: str) -> None:
     """Store deliveries partitioned by snapshot label, replacing only the snapshots written."""
-    # Each input task writes its own files into the snapshot folders it holds
-    # rows for: a delivery is never funnelled through a single task.
+    # A writing task sorts its rows by folder. Rebalanced, it has a bounded part of
+    # one delivery or some small ones, however many rows a file of the input holds.
     labelled = records.withColumn(SNAPSHOT, snapshot_label(F.col("delivered_at"))).withColumn(DELIVERY, F.col("delivery_id"))
     (
-        labelled.write.mode("overwrite")
+        labelled.hint("rebalance", SNAPSHOT, DELIVERY)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SNAPSHOT, DELIVERY)
         .parquet(store_path)

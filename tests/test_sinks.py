@@ -109,3 +109,12 @@ def test_models_over_snapshot_stores_equal_models_over_tables(spark, sf001):
     from_stores = FeedModels(spark, root).imbalance_score  # the layout is detected
     from_tables = FeedModels(spark, sf001).imbalance_score
     assert rows(from_stores, *from_tables.columns) == rows(from_tables, *from_tables.columns)
+
+
+def test_a_small_snapshot_is_one_file_however_many_tasks_hold_its_rows(spark):
+    root = tempfile.mkdtemp(prefix="labourlens-snapshot-files-")
+    rows = spark.range(400).select((F.col("id") % 3).alias("delivery_id"), F.lit(dt.datetime(2024, 1, 1)).alias("delivered_at"), "id")
+    files.write_snapshots(rows.repartition(4), root)
+    stored = spark.read.parquet(root).select("delivery_id", F.input_file_name().alias("file"))
+    stored = stored.groupBy("delivery_id").agg(F.count_distinct("file"), F.count("*"))
+    assert sorted(map(tuple, stored.collect())) == [(0, 1, 134), (1, 1, 133), (2, 1, 133)]
