@@ -36,7 +36,8 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     parts = read.groupBy("file_path", "start").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
     earlier = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    return read.join(parts, ["file_path", "start"]).select("file_path", (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("line"), "content")
+    # One row for each part of a file, so the lines themselves needn't move.
+    return read.join(F.broadcast(parts), ["file_path", "start"]).select("file_path", (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("line"), "content")
 
 
 class LineIngest:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from labourlens.sinks.tableset import TableSet
-from labourlens.streaming.quarantine import LineIngest
+from labourlens.streaming.quarantine import LineIngest, numbered_lines
 
 
 def land(root: str, name: str, lines: list[str]) -> None:
@@ -53,3 +53,13 @@ def test_every_line_is_stored_once_with_its_number(spark, tmp_path):
     assert sorted(tuple(r) for r in ingest.read().collect()) == expected
     ingest.process_batch(spark.createDataFrame([("x", 0, "{}")], "file_path string, start long, content string"), 0)
     assert ingest.read().count() == len(expected)
+
+
+def test_lines_are_numbered_without_moving_them(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = spark.createDataFrame([("a", 0, "x"), ("a", 0, "y")], "file_path string, start long, content string")
+        plan = numbered_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
