@@ -160,6 +160,7 @@ def collect_answers(tables: TableSet, runs: DataFrame, connect: Connect, paralle
 
     A run that has answers in ``tables`` is never asked for again.  At most
     ``parallel`` years are read at a time, which bounds the load on the services.
+    The runs are asked for in groups of ``parallel``, so that no task gets longer with their number.
     """
     spark: SparkSession = tables.spark
     change = tables.change()
@@ -172,7 +173,10 @@ def collect_answers(tables: TableSet, runs: DataFrame, connect: Connect, paralle
     planned = [list(row) for row in new.select("run_id", "feed", F.year("run_at")).collect()]
     if planned or known is None:
         spark.dataSource.register(answers_source(connect))
-        scan = spark.read.format("live_answers").options(runs=json.dumps(planned), first_id=first_id, wait=wait).load()
-        scan.coalesce(parallel).write.parquet(change.append_to(ANSWERS))
+        for start in range(0, max(len(planned), 1), parallel):
+            group = planned[start : start + parallel]
+            scan = spark.read.format("live_answers").options(runs=json.dumps(group), first_id=first_id, wait=wait).load()
+            scan.coalesce(parallel).write.parquet(change.append_to(ANSWERS))
+            first_id += _YEAR_ROOM * sum(max(last - FIRST_YEAR[feed] + 1, 0) for _, feed, last in group)
         change.commit()
     return tables.read(ANSWERS)

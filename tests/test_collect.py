@@ -93,3 +93,11 @@ def test_census_run_stops_at_the_page_cap_and_fails(spark):
     _, answers, outcomes = collect(spark, census_service(501), (10, "census", 2020))
     assert outcomes == {10: ("failed", 0, 2020, "cap")}
     assert answers.count() == 500
+
+
+def test_more_runs_make_more_tasks_not_longer_ones(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    runs = spark.createDataFrame([(n, "benefits", dt.datetime(1996, 5, 1)) for n in range(5)], "run_id long, feed string, run_at timestamp")
+    answers = collect_answers(tables, runs, lambda run_id, feed: lambda request: (200, '{"total_count": 0}'), parallel=2, wait=0.0)
+    assert len(tables.parts()["service_answers"]) == 3
+    assert answers.count() == answers.select("answer_id").distinct().count() == 10
