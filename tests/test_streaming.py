@@ -245,3 +245,14 @@ def test_one_bad_element_or_line_does_not_lose_its_file(spark):
     assert got == [1, 4, 6, 7]
     bad = ingest.read_landing_rejects(spark, root, "offers").collect()
     assert sorted((r["file_path"].rsplit("/", 1)[-1], r["position"]) for r in bad) == [("cut.json", 0), ("lines.json", 0), ("twice.json", 1)]
+
+
+def test_raw_tables_are_stored_compactly(spark):
+    import pyarrow.parquet as pq
+
+    root = tempfile.mkdtemp(prefix="labourlens-compact-")
+    _write(f"{root}/landing/raw/offers/archive/a.json", json.dumps([{"x": n} for n in range(100)]))
+    ingest.backfill_landing(spark, f"{root}/landing", f"{root}/raw", f"{root}/ckpt", feeds=["offers"])
+    codecs = {pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(0).column(0).compression
+              for f in spark.read.parquet(ingest.raw_table_path(f"{root}/raw", "offers")).inputFiles()}
+    assert codecs == {"ZSTD"}
