@@ -256,3 +256,11 @@ def test_raw_tables_are_stored_compactly(spark):
     codecs = {pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(0).column(0).compression
               for f in spark.read.parquet(ingest.raw_table_path(f"{root}/raw", "offers")).inputFiles()}
     assert codecs == {"ZSTD"}
+
+
+def test_a_delivery_in_one_file_is_typed_by_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="labourlens-spread-")
+    offers = [offer("01", "2021-01", COLLECTED, DURABLE, n) for n in range(100)]
+    table = refresh.LatestStagingTable(spark, root, OFFERS)
+    table.process_batch(raw_records(spark, offers, delivery_id=1, delivered_at=T1).coalesce(1), 0)
+    assert len(table.read().inputFiles()) > 1 and table.read().count() == 100
