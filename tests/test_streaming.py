@@ -264,3 +264,14 @@ def test_a_delivery_in_one_file_is_typed_by_several_tasks(spark):
     table = refresh.LatestStagingTable(spark, root, OFFERS)
     table.process_batch(raw_records(spark, offers, delivery_id=1, delivered_at=T1).coalesce(1), 0)
     assert len(table.read().inputFiles()) > 1 and table.read().count() == 100
+
+
+def test_a_delivery_has_few_rows_of_metrics_state(spark):
+    root = tempfile.mkdtemp(prefix="labourlens-metrics-")
+    delivery = raw_records(spark, [f'{{"a": {i % 900}}}' for i in range(1000)], delivery_id=1, delivered_at=T1)
+    keyed = refresh.content_keys(_delivery_source(spark, f"{root}/source", [delivery], RAW), "benefits")
+    queries = refresh.start_delivery_metrics(spark, keyed, f"{root}/metrics", f"{root}/ckpt")
+    for q in queries:
+        q.awaitTermination()
+    assert sum(operator["numRowsTotal"] for q in queries for operator in q.lastProgress["stateOperators"]) <= 64
+    assert rows(refresh.read_delivery_metrics(spark, f"{root}/metrics"), "n_records", "n_distinct") == [(1000, 900)]
