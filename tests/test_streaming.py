@@ -275,3 +275,16 @@ def test_a_delivery_has_few_rows_of_metrics_state(spark):
         q.awaitTermination()
     assert sum(operator["numRowsTotal"] for q in queries for operator in q.lastProgress["stateOperators"]) <= 64
     assert rows(refresh.read_delivery_metrics(spark, f"{root}/metrics"), "n_records", "n_distinct") == [(1000, 900)]
+
+
+def test_a_refresh_types_only_what_is_new_also_after_a_restart(spark, monkeypatch):
+    root, typed, real = tempfile.mkdtemp(prefix="labourlens-typed-"), [], refresh._typed_deliveries
+    monkeypatch.setattr(refresh, "_typed_deliveries", lambda records, feed: typed.append(feed) or real(records, feed))
+    first = refresh.ImbalanceRefresher(spark, root)
+    first.process_batch("census", census_rows(spark, [("01", "Y25T54", "_T", "2021", 5000.0)], delivery_id=9, delivered_at=T1), 0)
+    first.process_batch("offers", raw_records(spark, [offer("01", "2021-01", COLLECTED, DURABLE, 100)], delivery_id=5, delivered_at=T1), 0)
+    restarted = refresh.ImbalanceRefresher(spark, root)
+    for batch_id, (delivery, at, n) in enumerate([(1, T1, 300), (3, T3, 500), (2, T2, 400)]):
+        restarted.process_batch("benefits", raw_records(spark, [benefit("01", "2021-01", n)], delivery_id=delivery, delivered_at=at), batch_id)
+    assert typed == ["census", "offers"] + ["benefits"] * 3
+    assert rows(restarted.read(), "nb_alloc", "nb_offres", "population_active") == [(500, 100, 5000.0)]
