@@ -288,3 +288,37 @@ def test_a_refresh_types_only_what_is_new_also_after_a_restart(spark, monkeypatc
         restarted.process_batch("benefits", raw_records(spark, [benefit("01", "2021-01", n)], delivery_id=delivery, delivered_at=at), batch_id)
     assert typed == ["census", "offers"] + ["benefits"] * 3
     assert rows(restarted.read(), "nb_alloc", "nb_offres", "population_active") == [(500, 100, 5000.0)]
+
+
+def test_every_landing_file_has_a_task_of_its_own(spark):
+    root = tempfile.mkdtemp(prefix="labourlens-tasks-")
+    for n in range(60):
+        _write(f"{root}/landing/raw/offers/archive/{n}.json", json.dumps([{"n": n}]))
+    ingest.backfill_landing(spark, f"{root}/landing", f"{root}/raw", f"{root}/ckpt", feeds=["offers"])
+    loaded = spark.read.parquet(ingest.raw_table_path(f"{root}/raw", "offers"))
+    assert sorted(json.loads(r["raw_data"])["n"] for r in loaded.collect()) == list(range(60))
+    assert len(loaded.inputFiles()) == 60
+
+
+def test_elements_are_written_as_spark_writes_variants(spark):
+    # Made-up elements, each of which Python and Spark could write differently.
+    elements = [
+        '{"b": 1.50, "a": 20.0, "Z": -0.0, "é": 100.00}', '{"n": 0.00005, "m": -3.25}', '{"n": 1.2345678E7}', '{"n": 1e2}',
+        '{"n": 12345678901234567890}', '{"n": 0.12345678901234567890}', '{"n": 999999999999999.5, "m": 0.0001}', '{"n": -9223372036854775808}',
+        '{"t": "a,b \\" \\\\ \\/ \\n \\u00e9 \\u007f"}', '{"a": {"y": [1, {"d": null, "c": true}], "x": []}, "": {}}', "{}",
+    ]
+    lines = {
+        "many": elements, "control": ['{"t": "\\u001f"}'], "pair": ['{"😀": 1, "\\ud83d\\ude01": 2, "￮": 3}'],
+        "twice": ['{"a": 1}', '{"a": 1, "a": 2}'], "mixed": ['{"a": 1}', "null", '"text"', "3", "[1.0]"], "none": [],
+        "nan": ['{"a": NaN}'], "deep": ['{"a":' + "[" * 1200 + "]" * 1200 + "}", '{"a": 1}'],
+    }
+    root = tempfile.mkdtemp(prefix="labourlens-forms-")
+    for name, of in lines.items():
+        _write(f"{root}/raw/offers/{name}.json", " [" + " , ".join(of) + "] ")
+        if name == "many":
+            _write(f"{root}/raw/offers/lines.json", "\n".join(of))
+    text = spark.read.option("recursiveFileLookup", "true").text(f"{root}/raw/offers")
+    parsed = ingest.landing_records(text, "offers", root, as_variant=True).selectExpr("feed", "file_path", "to_json(raw_data)")
+    got = sorted(map(tuple, ingest.read_landing_files(spark, root, "offers").collect()))
+    assert got == sorted(map(tuple, parsed.collect()))
+    assert sum(path.endswith("many.json") for _, path, _ in got) == len(elements)
